@@ -44,6 +44,6 @@ def approx_top_skus(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     """SKUs holding at least ``min_share`` of all units sold."""
     per = (lines.where(is_purchase() & F.col("sku_id").isNotNull())
            .groupBy("sku_id").agg(F.sum("sales_qty").alias("units")))
-    total = per.agg(F.sum("units").alias("t")).first()["t"] or 0
-    return (per.where(F.col("units") >= F.lit(min_share * total))
+    total = per.agg(F.coalesce(F.sum("units"), F.lit(0))).scalar()
+    return (per.where(F.col("units") >= F.lit(min_share) * total)
             .select("sku_id", F.col("units").cast("double").alias("units_estimate")))

@@ -14,11 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.expressions import (
-    is_purchase, kid_age_band, member_age_band, member_id_from_text, years_between,
-)
-from tillroll.functions.skew import bounded_broadcast
-from tillroll.operators.products import with_audience
+from tillroll.functions.expressions import kid_age_band, member_age_band, member_id_from_text, years_between
+from tillroll.operators.history import purchase_history, segment_from_history
 from tillroll.rules import DEFAULT_RULES, Rules
 
 
@@ -71,25 +68,10 @@ def preferred_child_record(history: DataFrame, as_of: dt.date = DEFAULT_RULES.as
     )
 
 
-def member_audience_flags(lines: DataFrame, adult: DataFrame) -> DataFrame:
-    """Per buying member: ever bought an adult product, ever a kids product,
-    over all their purchase lines (every distributor and date)."""
-    bought = with_audience(
-        lines.where(is_purchase() & F.col("member_id").isNotNull()).select("member_id", "sku_id"),
-        adult)
-    return (bought.groupBy("member_id")
-            .agg(F.max((F.col("audience") == "adult product").cast("int")).alias("bought_adult"),
-                 F.max((F.col("audience") == "kids product").cast("int")).alias("bought_kids")))
-
-
 def shopper_segment(lines: DataFrame, adult: DataFrame) -> DataFrame:
-    """Kids-only, adult-only or both, per buying member."""
-    flags = member_audience_flags(lines, adult)
-    seg = (F.when((F.col("bought_adult") == 0) & (F.col("bought_kids") == 1), F.lit("only_kids"))
-            .when((F.col("bought_adult") == 1) & (F.col("bought_kids") == 0), F.lit("only_adult"))
-            .when((F.col("bought_adult") == 1) & (F.col("bought_kids") == 1), F.lit("both_kids_and_adult"))
-            .otherwise(F.lit("NA")))
-    return flags.select("member_id", seg.alias("shopper_segment"))
+    """Kids-only, adult-only or both, per buying member, from all their
+    purchase lines (every distributor and date)."""
+    return segment_from_history(purchase_history(lines, adult))
 
 
 def tier_remap(tier: str = "tier_code", rules: Rules = DEFAULT_RULES) -> F.Column:
@@ -188,8 +170,7 @@ def new_this_year(rules: Rules = DEFAULT_RULES) -> F.Column:
 def line_member_status(lines: DataFrame, products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """New-versus-existing labels per line, by launch and by year-to-date
     status.  Lines fan out by repeated catalogue rows."""
-    launch = bounded_broadcast(products.select(
-        "sku_id", F.coalesce("on_street_date", "launch_date").alias("launch_day")))
+    launch = products.select("sku_id", F.coalesce("on_street_date", "launch_date").alias("launch_day"))
     return (lines.join(launch, "sku_id", "left")
             .select("order_id", "sku_id", "member_id", "date_id",
                     new_since_launch("launch_day", rules).alias("new_since_launch"),

@@ -1,10 +1,9 @@
 """Prior-year purchase flags.
 
 Each flag asks whether the same member has purchase lines in the calendar
-year before a sale's year.  All of them come from summaries keyed by
-(member, year + 1), built by filter -> partial aggregate -> shuffle ->
-final aggregate, then one equi-join; no correlated subquery and no range
-join.
+year before a sale's year.  All of them come from the folded purchase
+history (``tillroll.operators.history``) keyed by (member, year + 1), then
+one equi-join; no correlated subquery and no range join.
 """
 
 from __future__ import annotations
@@ -14,67 +13,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.expressions import is_purchase, yes_no
-from tillroll.functions.skew import bounded_broadcast
+from tillroll.functions.expressions import yes_no
+from tillroll.operators.history import member_year_from_history, purchase_history, same_line_from_history
 from tillroll.rules import DEFAULT_RULES
 
 
-def _previous_year_lines(lines: DataFrame) -> DataFrame:
-    """Members' purchase lines keyed by the year they are 'last year' for."""
-    return (lines.where(is_purchase() & F.col("member_id").isNotNull())
-            .withColumn("sale_year", (F.year("date_id") + 1).cast("int")))
-
-
-def same_line_summary(lines: DataFrame) -> DataFrame:
-    """(member, sale_year, product_line) bought in the year before."""
-    return (_previous_year_lines(lines).where(F.col("product_line").isNotNull())
-            .select("member_id", "sale_year", "product_line").distinct()
-            .withColumn("_same_line", F.lit(True)))
-
-
-def adult_set_stats(adult: DataFrame) -> tuple[int, bool]:
-    """Size of the adult SKU set and whether it holds a null SKU (one row)."""
-    row = adult.agg(F.count(F.lit(1)).alias("n"),
-                    F.max(F.col("sku_id").isNull().cast("int")).alias("has_null")).first()
-    return int(row["n"]), bool(row["has_null"])
-
-
-def member_year_summary(lines: DataFrame, adult: DataFrame,
-                        core_lines: Sequence[str] = DEFAULT_RULES.core_lines) -> DataFrame:
-    """Per (member, sale_year): bought adult SKUs, kids SKUs and core lines in
-    the year before.
-
-    'Kids' is the three-valued ``sku NOT IN adult set``: true for every line
-    when the set is empty, never true when the set holds a null, otherwise
-    true for a non-null SKU outside the set.
-    """
-    n_adult, adult_has_null = adult_set_stats(adult)
-    marker = bounded_broadcast(adult.where(F.col("sku_id").isNotNull())
-                               .select("sku_id", F.lit(True).alias("_adult")).distinct())
-    prev = _previous_year_lines(lines).join(marker, "sku_id", "left")
-    in_set = F.col("_adult").isNotNull()
-    if n_adult == 0:
-        kids = F.lit(True)
-    elif adult_has_null:
-        kids = F.lit(False)
-    else:
-        kids = F.col("sku_id").isNotNull() & ~in_set
-    core = F.col("product_line").isin(list(core_lines)) if core_lines else F.lit(False)
-    return (prev.groupBy("member_id", "sale_year")
-            .agg(F.max(in_set.cast("int")).alias("_adult_ly"),
-                 F.max(kids.cast("int")).alias("_kids_ly"),
-                 F.max(F.coalesce(core, F.lit(False)).cast("int")).alias("_core_ly")))
-
-
 def attach_prior_year_flags(df: DataFrame, same_line: DataFrame, member_year: DataFrame) -> DataFrame:
     """Add the four prior-year flags to rows with member_id, sale_year and
     product_line; rows of non-members get 'N'."""
     out = (df.join(same_line, ["member_id", "sale_year", "product_line"], "left")
              .join(member_year, ["member_id", "sale_year"], "left"))
     return (out.withColumn("same_line_last_year", yes_no(F.col("_same_line")))
-               .withColumn("adult_last_year", yes_no(F.col("_adult_ly") == 1))
-               .withColumn("kids_last_year", yes_no(F.col("_kids_ly") == 1))
-               .withColumn("core_last_year", yes_no(F.col("_core_ly") == 1))
+               .withColumn("adult_last_year", yes_no(F.col("_adult_ly")))
+               .withColumn("kids_last_year", yes_no(F.col("_kids_ly")))
+               .withColumn("core_last_year", yes_no(F.col("_core_ly")))
                .drop("_same_line", "_adult_ly", "_kids_ly", "_core_ly"))
 
 
@@ -82,7 +34,8 @@ def prior_year_line_flags(lines: DataFrame, reportable: DataFrame) -> DataFrame:
     """Same-line-last-year flag per distinct reportable (member, year, line)."""
     keys = (reportable.where(F.col("member_id").isNotNull())
             .select("member_id", F.year("date_id").alias("sale_year"), "product_line").distinct())
-    return (keys.join(same_line_summary(lines), ["member_id", "sale_year", "product_line"], "left")
+    same_line = same_line_from_history(purchase_history(lines))
+    return (keys.join(same_line, ["member_id", "sale_year", "product_line"], "left")
             .select("member_id", "sale_year", "product_line",
                     yes_no(F.col("_same_line")).alias("same_line_last_year")))
 
@@ -92,9 +45,9 @@ def prior_year_member_flags(lines: DataFrame, reportable: DataFrame, adult: Data
     """Adult, kids and core-line flags per distinct reportable (member, year)."""
     keys = (reportable.where(F.col("member_id").isNotNull())
             .select("member_id", F.year("date_id").alias("sale_year")).distinct())
-    summary = member_year_summary(lines, adult, core_lines)
+    summary = member_year_from_history(purchase_history(lines, adult, core_lines), adult)
     return (keys.join(summary, ["member_id", "sale_year"], "left")
             .select("member_id", "sale_year",
-                    yes_no(F.col("_adult_ly") == 1).alias("adult_last_year"),
-                    yes_no(F.col("_kids_ly") == 1).alias("kids_last_year"),
-                    yes_no(F.col("_core_ly") == 1).alias("core_last_year")))
+                    yes_no(F.col("_adult_ly")).alias("adult_last_year"),
+                    yes_no(F.col("_kids_ly")).alias("kids_last_year"),
+                    yes_no(F.col("_core_ly")).alias("core_last_year")))

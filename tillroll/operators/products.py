@@ -2,8 +2,8 @@
 audience tags and the reporting table's product columns.
 
 The catalogue and the assortment list are lookups of a few thousand rows;
-they are broadcast behind a row-bound check and joined to the fact without
-shuffling it.
+while their estimated size is under the broadcast threshold the planner
+broadcasts them and the fact is joined without being shuffled.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import min_age_of, price_band_of
-from tillroll.functions.skew import bounded_broadcast
 from tillroll.rules import DEFAULT_RULES, Rules
 
 
@@ -48,8 +47,7 @@ def audience_of(adult_marker: str = "_adult") -> F.Column:
 def with_audience(df: DataFrame, adult: DataFrame, out: str = "audience") -> DataFrame:
     """Tag each row's SKU as an adult or kids product.  Unknown and null SKUs
     are kids products."""
-    marker = bounded_broadcast(adult.where(F.col("sku_id").isNotNull())
-                               .select("sku_id", F.lit(True).alias("_adult")))
+    marker = adult.where(F.col("sku_id").isNotNull()).select("sku_id", F.lit(True).alias("_adult"))
     return (df.join(marker, "sku_id", "left")
               .withColumn(out, audience_of("_adult"))
               .drop("_adult"))
@@ -65,10 +63,10 @@ def mart_product_columns(lines: DataFrame, products: DataFrame, assortment: Data
     """Product columns of the reporting table per distinct SKU on the given
     lines, fanned out by repeated catalogue and assortment rows."""
     skus = lines.select("sku_id").distinct()
-    dim = bounded_broadcast(product_dimension(products, rules).select(
+    dim = product_dimension(products, rules).select(
         "sku_id", F.col("product_line").alias("catalog_line"), "launch_date",
-        "list_price", "price_band", "age_mark"))
-    status = bounded_broadcast(assortment.select("sku_id", "product_status"))
+        "list_price", "price_band", "age_mark")
+    status = assortment.select("sku_id", "product_status")
     out = (skus.join(dim, "sku_id", "left")
                .join(status, "sku_id", "left")
                .withColumn("product_status", F.coalesce("product_status", F.lit("NOT FOUND"))))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import campaign_of, is_purchase
-from tillroll.functions.skew import dense_rank_within
+from tillroll.functions.skew import dense_rank_within, dense_ranks_within
 from tillroll.rules import DEFAULT_RULES, Rules
 
 
@@ -35,12 +35,10 @@ def order_ranks(events: DataFrame) -> DataFrame:
     group of its own, so it ranks 1 there.
     """
     timed = events.where(F.col("paid_at").isNotNull())
-    life = dense_rank_within(timed, ["member_id"], "paid_at", "order_rank")
-    ytd = dense_rank_within(timed.withColumn("_pay_year", F.year("paid_at")),
-                            ["member_id", "_pay_year"], "paid_at", "order_rank_ytd").drop("_pay_year")
-    ranked = (timed.join(life, ["member_id", "paid_at"], "left")
-                   .join(ytd, ["member_id", "paid_at"], "left"))
-    times = life.groupBy("member_id").agg(F.max("order_rank").alias("_times"))
+    ranked = dense_ranks_within(
+        timed.withColumn("_pay_year", F.year("paid_at")), ["member_id"], "paid_at",
+        {"order_rank": [], "order_rank_ytd": ["_pay_year"]}).drop("_pay_year")
+    times = ranked.groupBy("member_id").agg(F.max("order_rank").alias("_times"))
     untimed = (events.where(F.col("paid_at").isNull())
                .join(times, "member_id", "left")
                .select("member_id", "order_id", "paid_at",

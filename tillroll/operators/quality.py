@@ -13,7 +13,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.skew import bounded_broadcast
 from tillroll.operators.members import conform_member_ids
 
 
@@ -51,7 +50,7 @@ def orphan_reference_report(lines: DataFrame, products: DataFrame, stores: DataF
     def orphans(check: str, key: str, known: DataFrame, skip_null: bool) -> DataFrame:
         src = lines.where(F.col(key).isNotNull()) if skip_null else lines
         per_key = src.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        missing = per_key.join(bounded_broadcast(known.select(key).distinct()), key, "left_anti")
+        missing = per_key.join(known.select(key).distinct(), key, "left_anti")
         return missing.agg(F.lit(check).alias("check"),
                            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("lines"),
                            F.count(F.lit(1)).alias("keys"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.expressions import campaign_of, is_list_price_sale, is_purchase, price_band_of
-from tillroll.functions.skew import bounded_broadcast
 from tillroll.operators.members import new_this_year
 from tillroll.rules import DEFAULT_RULES, Rules
 
@@ -50,8 +49,7 @@ def price_band_line_mix(lines: DataFrame, products: DataFrame, rules: Rules = DE
     once per catalogue row of its SKU."""
     per_sku = (purchases(lines).where(F.col("sku_id").isNotNull()).groupBy("sku_id")
                .agg(F.sum("sales_qty").alias("_units"), F.sum("rrp_amount").alias("_amount")))
-    cat = bounded_broadcast(products.select("sku_id", "product_line",
-                                            price_band_of("rsp", rules.price_cuts).alias("price_band")))
+    cat = products.select("sku_id", "product_line", price_band_of("rsp", rules.price_cuts).alias("price_band"))
     return (per_sku.join(cat, "sku_id")
             .groupBy("product_line", "price_band")
             .agg(F.sum("_units").alias("units"), F.sum("_amount").cast(AMOUNT).alias("amount")))
@@ -155,7 +153,7 @@ def launch_window_sales(lines: DataFrame, products: DataFrame, days: int = 30) -
     launch = (products.groupBy("sku_id")
               .agg(F.min(F.coalesce("on_street_date", "launch_date")).alias("launch_day"))
               .where(F.col("launch_day").isNotNull()))
-    in_window = (purchases(lines).join(bounded_broadcast(launch), "sku_id")
+    in_window = (purchases(lines).join(launch, "sku_id")
                  .where(F.col("date_id").between(F.col("launch_day"), F.date_add("launch_day", days - 1))))
     per = (in_window.groupBy("sku_id")
            .agg(F.count(F.lit(1)).alias("_lines"), F.sum("sales_qty").alias("_units"),
@@ -185,7 +183,7 @@ def sku_price_drift(lines: DataFrame, products: DataFrame) -> DataFrame:
     prices = (products.groupBy("sku_id")
               .agg(F.collect_set("rsp").alias("_prices")))
     sold = (lines.where(is_list_price_sale() & F.col("sku_id").isNotNull() & F.col("unit_rrp").isNotNull())
-            .join(bounded_broadcast(prices), "sku_id"))
+            .join(prices, "sku_id"))
     drift = ~F.array_contains("_prices", F.col("unit_rrp"))
     per = (sold.groupBy("sku_id")
            .agg(F.count(F.lit(1)).alias("lines"),
