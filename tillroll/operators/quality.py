@@ -18,18 +18,28 @@ from tillroll.operators.members import conform_member_ids
 
 def column_profile(df: DataFrame) -> DataFrame:
     """Rows, nulls and distinct non-null values per column, plus a '*row*'
-    entry counting distinct whole rows (nulls equal)."""
+    entry counting distinct whole rows (nulls equal).
+
+    Every row is unpivoted into (column, value as text) cells and folded by
+    cell on the map side, so a column with few values costs a few rows per
+    task; one more aggregation per column gives all three counts.  (Many
+    ``countDistinct`` calls in one aggregation would instead copy each row
+    once per column.)  The text form keeps values distinct, because each
+    column has one type and its text form is exact.
+    """
     cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
-        aggs.append(F.countDistinct(F.col(c)).alias(f"_d{i}"))
-    stats = df.agg(*aggs)
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"),
-                        (F.col("_rows") - F.col(f"_nn{i}")).alias("null_rows"),
-                        F.col(f"_d{i}").alias("distinct_values"))
-               for i, c in enumerate(cols)]
-    per_column = stats.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    cells = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("_v"))
+                               for c in cols]))
+    per_value = df.select(cells).groupBy("column_name", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    per_column = per_value.groupBy("column_name").agg(
+        F.sum("_n").cast("long").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("_v").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_rows"),
+        F.count("_v").cast("long").alias("distinct_values"))
+    # One row per column even for an empty table; the list is the schema.
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    per_column = (F.broadcast(names).join(per_column, "column_name", "left")
+                  .select("column_name", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                                           for c in ("rows", "null_rows", "distinct_values")]))
     # Both one-row counts are summed into the '*row*' entry.
     counts = (df.select(F.lit(1).alias("_r"), F.lit(0).alias("_d"))
               .unionByName(df.distinct().select(F.lit(0).alias("_r"), F.lit(1).alias("_d"))))
