@@ -119,12 +119,13 @@ def test_prior_year_flags_match_exists_semantics(spark, raw, lines, adult_skus):
     assert set(got) == keys
 
 
-@pytest.mark.parametrize("min_rows", [1, 5, 10_000])
-def test_sliced_dense_ranks_equal_plain_windows(spark, lines, min_rows):
+@pytest.mark.parametrize("bucket", ["day", "month", "year"])
+def test_bucketed_dense_ranks_equal_plain_windows(spark, lines, bucket):
     events = purchases.purchase_events(lines).where(F.col("paid_at").isNotNull()) \
         .withColumn("_y", F.year("paid_at"))
+    by = F.to_date("paid_at") if bucket == "day" else F.trunc(F.to_date("paid_at"), bucket)
     got = dense_ranks_within(events, ["member_id"], "paid_at", {"r": [], "ry": ["_y"]},
-                             min_rows=min_rows, num_partitions=4).where(F.col("member_id").isNotNull())
+                             bucket=by).where(F.col("member_id").isNotNull())
     w = Window.partitionBy("member_id").orderBy("paid_at")
     wy = Window.partitionBy("member_id", "_y").orderBy("paid_at")
     want = events.where(F.col("member_id").isNotNull()).select(

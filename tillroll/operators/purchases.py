@@ -3,17 +3,18 @@ first-versus-repeat labels, gaps between purchases and first purchases.
 
 A purchase event is a distinct (member, order, payment time) over purchase
 lines.  Ranks are dense ranks of the payment time within the member (and
-within the payment year), computed with ``dense_rank_within`` so that a
-shared account holding a large share of all orders is split across tasks.
+within the payment year), computed with ``dense_ranks_within`` so that a
+shared account holding a large share of all orders is split across tasks
+by payment day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import campaign_of, is_purchase
-from tillroll.functions.skew import dense_rank_within, dense_ranks_within
+from tillroll.functions.skew import dense_ranks_within
 from tillroll.rules import DEFAULT_RULES, Rules
 
 
@@ -37,7 +38,7 @@ def order_ranks(events: DataFrame) -> DataFrame:
     timed = events.where(F.col("paid_at").isNotNull())
     ranked = dense_ranks_within(
         timed.withColumn("_pay_year", F.year("paid_at")), ["member_id"], "paid_at",
-        {"order_rank": [], "order_rank_ytd": ["_pay_year"]}).drop("_pay_year")
+        {"order_rank": [], "order_rank_ytd": ["_pay_year"]}, bucket=F.to_date("paid_at")).drop("_pay_year")
     times = ranked.groupBy("member_id").agg(F.max("order_rank").alias("_times"))
     untimed = (events.where(F.col("paid_at").isNull())
                .join(times, "member_id", "left")
@@ -77,11 +78,15 @@ def attach_order_sequence(lines: DataFrame, ranks: DataFrame) -> DataFrame:
 
 
 def member_purchase_gaps(lines: DataFrame) -> DataFrame:
-    """Days between each member's consecutive distinct purchase dates."""
-    dates = member_purchase_lines(lines).select("member_id", F.col("date_id").alias("purchase_date"))
-    ranked = dense_rank_within(dates, ["member_id"], "purchase_date", "_n")
-    prev = ranked.select("member_id", (F.col("_n") + 1).alias("_n"), F.col("purchase_date").alias("prev_date"))
-    return (ranked.join(prev, ["member_id", "_n"], "left")
+    """Days between each member's consecutive distinct purchase dates.
+
+    The window runs over distinct (member, date) pairs, which fold on the
+    map side; a member holds at most one row per calendar day however many
+    lines the account has, so even a shared account is a small partition.
+    """
+    dates = member_purchase_lines(lines).select("member_id", F.col("date_id").alias("purchase_date")).distinct()
+    prev = F.lag("purchase_date").over(Window.partitionBy("member_id").orderBy("purchase_date"))
+    return (dates.withColumn("prev_date", prev)
             .select("member_id", "purchase_date", "prev_date",
                     F.datediff("purchase_date", "prev_date").alias("gap_days")))
 
