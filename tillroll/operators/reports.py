@@ -191,3 +191,23 @@ def sku_price_drift(lines: DataFrame, products: DataFrame) -> DataFrame:
                 F.min(F.when(drift, F.col("unit_rrp"))).alias("min_unit_rrp"),
                 F.max(F.when(drift, F.col("unit_rrp"))).alias("max_unit_rrp")))
     return per.where(F.col("drift_lines") >= 1)
+
+
+def campaign_stage_mix(mart: DataFrame) -> DataFrame:
+    """Rows, units and list-price amount of the reporting table per campaign,
+    sale year and purchase stage (lifetime and year-to-date): how much of a
+    campaign's business came from first purchases and how much from repeats."""
+    return (mart.groupBy("campaign", "solar_year", "stage", "stage_ytd")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.sum("sales_qty").cast("long").alias("units"),
+                 F.sum("rrp_amount").alias("amount")))
+
+
+def member_segment_line_mix(mart: DataFrame) -> DataFrame:
+    """Members' rows, units and list-price amount in the reporting table per
+    shopper segment, child age band and catalogue product line."""
+    return (mart.where(F.col("member_id").isNotNull())
+            .groupBy("shopper_segment", "kid_age_band", "catalog_line")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.sum("sales_qty").cast("long").alias("units"),
+                 F.sum("rrp_amount").alias("amount")))

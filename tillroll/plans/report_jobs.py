@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import approx, geography, graph, members, models, purchases, quality, reports
 from tillroll.operators import baskets
 from tillroll.operators.products import adult_sku_set
+from tillroll.plans.mart import sales_mart_from
 from tillroll.rules import DEFAULT_RULES, Rules
 from tillroll.sources.tables import Sources
 
@@ -186,3 +187,15 @@ def member_repurchase_propensity(spark: SparkSession, location: str,
 
 def weekly_line_demand_forecast(spark: SparkSession, location: str) -> DataFrame:
     return models.weekly_line_demand_forecast(Sources(spark, location).order_detail)
+
+
+def campaign_stage_mix(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """First-purchase versus repeat business per campaign and year, read off
+    the reporting table."""
+    return reports.campaign_stage_mix(sales_mart_from(Sources(spark, location), rules))
+
+
+def member_segment_line_mix(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Members' business per shopper segment, child age band and catalogue
+    line, read off the reporting table."""
+    return reports.member_segment_line_mix(sales_mart_from(Sources(spark, location), rules))

@@ -1,0 +1,4 @@
+SELECT campaign, solar_year, stage, stage_ytd, count(*) AS rows,
+       CAST(sum(sales_qty) AS BIGINT) AS units, CAST(sum(rrp_amount) AS DECIMAL(28,2)) AS amount
+FROM {loyalty_mart} AS mart
+GROUP BY campaign, solar_year, stage, stage_ytd

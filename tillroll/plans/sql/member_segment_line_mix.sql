@@ -1,0 +1,5 @@
+SELECT shopper_segment, kid_age_band, catalog_line, count(*) AS rows,
+       CAST(sum(sales_qty) AS BIGINT) AS units, CAST(sum(rrp_amount) AS DECIMAL(28,2)) AS amount
+FROM {loyalty_mart} AS mart
+WHERE member_id IS NOT NULL
+GROUP BY shopper_segment, kid_age_band, catalog_line
