@@ -33,20 +33,16 @@ def order_ranks(events: DataFrame) -> DataFrame:
 
     Equal times share a rank without gaps.  A null payment time ranks after
     all of the member's times; for the year-to-date rank the null year is a
-    group of its own, so it ranks 1 there.
+    group of its own, so it ranks 1 there.  Both follow from ordering by
+    (time is null, time), bucketed by (time is null, day), in one pass.
     """
-    timed = events.where(F.col("paid_at").isNotNull())
+    unknown = F.col("paid_at").isNull()
+    keyed = events.select("member_id", "order_id", "paid_at", F.year("paid_at").alias("_pay_year"),
+                          F.struct(unknown.alias("u"), F.col("paid_at").alias("t")).alias("_order"))
     ranked = dense_ranks_within(
-        timed.withColumn("_pay_year", F.year("paid_at")), ["member_id"], "paid_at",
-        {"order_rank": [], "order_rank_ytd": ["_pay_year"]}, bucket=F.to_date("paid_at")).drop("_pay_year")
-    times = ranked.groupBy("member_id").agg(F.max("order_rank").alias("_times"))
-    untimed = (events.where(F.col("paid_at").isNull())
-               .join(times, "member_id", "left")
-               .select("member_id", "order_id", "paid_at",
-                       (F.coalesce("_times", F.lit(0)) + 1).cast("int").alias("order_rank"),
-                       F.lit(1).alias("order_rank_ytd")))
-    return ranked.select("member_id", "order_id", "paid_at", "order_rank", "order_rank_ytd") \
-                 .unionByName(untimed)
+        keyed, ["member_id"], "_order", {"order_rank": [], "order_rank_ytd": ["_pay_year"]},
+        bucket=F.struct(unknown.alias("u"), F.to_date("paid_at").alias("d")))
+    return ranked.select("member_id", "order_id", "paid_at", "order_rank", "order_rank_ytd")
 
 
 def lifetime_stage(rank: str = "order_rank") -> F.Column:
