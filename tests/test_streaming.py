@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from conftest import as_bag
 from tillroll.sources.tables import Sources
 from tillroll.streaming import jobs
+from tillroll.streaming.order_stream import KeyedTable
 
 KEYED_JOBS = ("stream_order_totals_upsert", "stream_member_first_purchase", "stream_store_daily_sales",
               "stream_campaign_daily_members", "order_detail_stream_ingest", "stream_dedup_lines")
@@ -41,3 +42,21 @@ def test_incremental_arrival_equals_one_run(spark, scratch_dir, arrivals, name):
     assert as_bag(got.collect()) == want
     # A rerun with nothing new reads no file again and leaves the result as it is.
     assert as_bag(job(spark, in_two).collect()) == want
+
+
+def test_keyed_table_compaction_keeps_latest_values(spark, scratch_dir):
+    table = KeyedTable(f"{scratch_dir}/keyed", ("k",))
+
+    def batch(rows, batch_id):
+        table.write_batch(spark.createDataFrame(rows, "k string, v long"), batch_id)
+
+    batch([("a", 1), ("b", 1), (None, 7)], 0)
+    batch([("a", 2)], 1)
+    table.compact(spark)
+    batch([("b", 3)], 2)
+    want = as_bag([("a", 2), ("b", 3), (None, 7)])
+    assert as_bag(table.read(spark).select("k", "v").collect()) == want
+    table.compact(spark)
+    assert as_bag(table.read(spark).select("k", "v").collect()) == want
+    batch([("a", 5)], 3)
+    assert as_bag(table.read(spark).select("k", "v").collect()) == as_bag([("a", 5), ("b", 3), (None, 7)])

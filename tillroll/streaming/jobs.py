@@ -33,6 +33,7 @@ def _run_keyed(spark: SparkSession, location: str, job: str, updates: DataFrame,
     folder = stream_folder(spark, job, location)
     table = st.KeyedTable(f"{folder}/table", tuple(keys))
     st.start_keyed(updates, table, f"{folder}/checkpoint").awaitTermination()
+    table.compact(spark)
     return table.read(spark)
 
 

@@ -10,7 +10,8 @@ point without losing or repeating rows:
   micro-batch, the new value of every key it touched.  ``KeyedTable``
   writes those updates to a folder per batch id (rewritten, not added to,
   if a batch is replayed after a failure) and reads the table back as the
-  latest value per key -- an upsert by key.
+  latest value per key -- an upsert by key -- starting from its newest
+  compacted snapshot.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.expressions import campaign_of, is_list_price_sale, is_purchase
 from tillroll.rules import DEFAULT_RULES, Rules
+from tillroll.sources.sinks import current_version, full_refresh
 from tillroll.sources.tables import ORDER_DETAIL
 
 
@@ -44,20 +46,46 @@ def order_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table keyed by ``keys``, upserted one micro-batch at a time."""
+    """A table keyed by ``keys``, upserted one micro-batch at a time.
+
+    Updates land in one folder per batch id.  ``compact`` folds everything
+    so far into a snapshot (one row per key, with the batch id of its newest
+    value) published through the versioned full refresh; reads start from
+    the newest snapshot and add only later batches, so a read costs the
+    number of keys plus the recent updates, however long the stream has run.
+    """
 
     path: str
     keys: tuple[str, ...]
 
+    @property
+    def snapshots(self) -> str:
+        return f"{self.path}_snapshots"
+
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
         updates.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
 
+    def _updates(self, spark: SparkSession) -> DataFrame:
+        batches = spark.read.parquet(self.path)
+        snapshot = current_version(spark, self.snapshots)
+        if snapshot is None:
+            return batches
+        snap = spark.read.parquet(snapshot)
+        through = snap.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).scalar()
+        return snap.unionByName(batches.where(F.col("batch_id") > through))
+
+    def _latest(self, spark: SparkSession) -> DataFrame:
+        newest = Window.partitionBy(*self.keys).orderBy(F.col("batch_id").desc())
+        return (self._updates(spark).withColumn("_n", F.row_number().over(newest))
+                .where(F.col("_n") == 1).drop("_n"))
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The latest value of every key."""
-        updates = spark.read.parquet(self.path)
-        newest = Window.partitionBy(*self.keys).orderBy(F.col("batch_id").desc())
-        return (updates.withColumn("_n", F.row_number().over(newest))
-                .where(F.col("_n") == 1).drop("_n", "batch_id"))
+        return self._latest(spark).drop("batch_id")
+
+    def compact(self, spark: SparkSession) -> None:
+        """Publish a new snapshot holding the latest value of every key."""
+        full_refresh(self._latest(spark), self.snapshots)
 
 
 def start_keyed(updates: DataFrame, table: KeyedTable, checkpoint: str, available_now: bool = True,
