@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import SPACES, staged
+from tillroll.llm.common import SPACES, staged, with_lookup
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -50,9 +50,9 @@ def keep_bitmaps(docs: DataFrame, least_chars: int, least_docs: int) -> DataFram
               .withColumn("docs", F.dense_rank().over(by_document))
               .groupBy("h", "g", "slice")
               .agg(F.max("docs").alias("docs"), F.max(F.when(F.col("nth") == 1, F.col("doc_id"))).alias("keeper")))
-    common = (firsts.groupBy("h", "g").agg(F.sum("docs").alias("docs"), F.max("keeper").alias("keeper"))
-              .where(F.col("docs") >= least_docs).select("h", "g", "keeper"))
-    dropped = lines.join(common, ["h", "g"]).where(F.col("doc_id") != F.col("keeper"))
+    common = staged(firsts.groupBy("h", "g").agg(F.sum("docs").alias("docs"), F.max("keeper").alias("keeper"))
+                    .where(F.col("docs") >= least_docs).select("h", "g", "keeper"), "lines")
+    dropped = with_lookup(lines, common, ["h", "g"], "inner").where(F.col("doc_id") != F.col("keeper"))
     word = F.floor(F.col("line") / 64).cast("int")
     bit = F.expr("shiftleft(1L, cast(line % 64 as int))")
     return (dropped.groupBy("doc_id", "sig", word.alias("word")).agg(F.bitwise_not(F.bit_or(bit)).alias("bits"))
