@@ -1,13 +1,8 @@
 """Member groups linked through shared orders (connected components).
 
-Members and orders form a bipartite graph with one edge per distinct
-(order, member).  Labels start as the member's own id and propagate as the
-minimum over shared orders, alternating order -> member, until no label
-changes; the label is then the smallest member id of the component.  Each
-round is two aggregations over the edge list, and the labels are
-checkpointed to the shared checkpoint folder so lineage stays short.
-Edges are never expanded into member pairs, so an order with many members
-costs one edge per member.
+Only orders with two or more members link anyone.  Each of them links its
+members to the smallest one, so an order costs one edge per member and never
+a pair of members.
 """
 
 from __future__ import annotations
@@ -15,37 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.scratch import checkpoint_root
+from tillroll.functions.components import connected_components
 
 
-def member_order_edges(lines: DataFrame) -> DataFrame:
-    return (lines.where(F.col("member_id").isNotNull() & F.col("order_id").isNotNull())
-            .select("order_id", "member_id").distinct())
-
-
-def member_components(edges: DataFrame) -> DataFrame:
-    """(member_id, group_id): group_id is the smallest member id reachable
-    through shared orders."""
-    checkpoint_root(edges.sparkSession)
-    edges = edges.checkpoint()
-    labels = edges.select("member_id").distinct().withColumn("group_id", F.col("member_id")).checkpoint()
-    while True:
-        per_order = (edges.join(labels, "member_id")
-                     .groupBy("order_id").agg(F.min("group_id").alias("group_id")))
-        new = (edges.join(per_order, "order_id")
-               .groupBy("member_id").agg(F.min("group_id").alias("group_id"))
-               .checkpoint())
-        changed = (new.join(labels.withColumnRenamed("group_id", "_old"), "member_id")
-                   .where(F.col("group_id") != F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
+def member_links(lines: DataFrame) -> DataFrame:
+    """(member_id, first_member): the members of each shared order and the
+    smallest of them."""
+    known = lines.where(F.col("member_id").isNotNull() & F.col("order_id").isNotNull())
+    shared = (known.groupBy("order_id").agg(F.min("member_id").alias("first_member"), F.max("member_id").alias("last"))
+              .where(F.col("first_member") < F.col("last")).select("order_id", "first_member"))
+    return known.join(shared, "order_id").select("member_id", "first_member").distinct()
 
 
 def shared_order_member_groups(lines: DataFrame) -> DataFrame:
     """Members in groups of two or more, with the group's smallest member
     id and its size."""
-    labels = member_components(member_order_edges(lines))
+    reached = connected_components(member_links(lines), "member_id", "first_member")
+    firsts = reached.select(F.col("component").alias("node"), "component").distinct()
+    labels = reached.unionByName(firsts).select(F.col("node").alias("member_id"), F.col("component").alias("group_id"))
     sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("members"))
-    return (labels.join(sizes.where(F.col("members") >= 2), "group_id")
-            .select("member_id", "group_id", "members"))
+    return labels.join(sizes, "group_id").select("member_id", "group_id", "members")
