@@ -3,10 +3,13 @@ all files at once, and a rerun with no new files changes nothing."""
 
 from __future__ import annotations
 
+import subprocess
+import sys
+
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import as_bag
+from row_bags import as_bag
 from tillroll.sources.tables import Sources
 from tillroll.streaming import jobs
 from tillroll.streaming.order_stream import KeyedTable
@@ -60,3 +63,31 @@ def test_keyed_table_compaction_keeps_latest_values(spark, scratch_dir):
     assert as_bag(table.read(spark).select("k", "v").collect()) == want
     batch([("a", 5)], 3)
     assert as_bag(table.read(spark).select("k", "v").collect()) == as_bag([("a", 5), ("b", 3), (None, 7)])
+
+
+ONE_RUN = """
+import sys
+from pyspark.sql import SparkSession
+from tillroll.streaming import jobs
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "4").config("spark.tillroll.dir", sys.argv[1]).getOrCreate())
+print("rows", getattr(jobs, sys.argv[3])(spark, sys.argv[2]).count())
+"""
+
+
+@pytest.mark.parametrize("name", ["stream_dedup_lines", "order_detail_stream_ingest"])
+def test_another_application_goes_on_where_the_first_stopped(scratch_dir, arrivals, name):
+    older, newer = arrivals
+    location = f"{scratch_dir}/sources"
+
+    def run() -> int:
+        done = subprocess.run([sys.executable, "-c", ONE_RUN, f"{scratch_dir}/home", location, name],
+                              capture_output=True, text=True, check=True)
+        return int(done.stdout.split("rows")[-1])
+
+    rows = (lambda df: df.distinct().count()) if name == "stream_dedup_lines" else (lambda df: df.count())
+    write_arrival(newer, location, "overwrite")
+    assert run() == rows(newer)
+    # What has been read may go; older lines arrive last.
+    write_arrival(older, location, "overwrite")
+    assert run() == rows(newer) + rows(older)

@@ -112,7 +112,7 @@ def member_id_from_text(text: Column | str = "member_detail_id") -> Column:
     """64-bit member id from its text: blanks trimmed, ASCII digits only,
     leading zeros ignored.  Anything else, or an overflow, gives null."""
     t = F.trim(col_or_name(text))
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
 
 
 def yes_no(cond: Column) -> Column:

@@ -2,20 +2,23 @@
 location: ``job(spark, location) -> DataFrame``.
 
 Each job reads the sources it needs with their declared schemas and calls
-the operators; jobs that publish a table write it under the session's
-shared checkpoint folder and return the committed rows read back.
+the operators; jobs that publish a table write it under the lasting folder of
+``tillroll.functions.scratch.home``, in a folder per input location, and
+return the rows of the version they wrote.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.functions.scratch import checkpoint_root
+from tillroll.functions.scratch import home
 from tillroll.operators import baskets, geography, members, prior_year, products, purchases, sales
 from tillroll.plans.mart import MART_COLUMNS, sales_mart_from
 from tillroll.rules import DEFAULT_RULES, Rules
 from tillroll.sources.conform import conform_member_detail, conform_order_detail, write_conformed
-from tillroll.sources.sinks import full_refresh, read_current
+from tillroll.sources.sinks import full_refresh
 from tillroll.sources.tables import Sources
 
 
@@ -27,9 +30,9 @@ def _adult(src: Sources, rules: Rules) -> DataFrame:
     return products.adult_sku_set(src.product_info, rules.adult_min_age)
 
 
-def table_root(spark: SparkSession, name: str) -> str:
-    """Root folder of a published table under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/tillroll/tables/{name}"
+def table_root(spark: SparkSession, location: str, name: str) -> str:
+    """Root folder of the table published from the sources at a location."""
+    return f"{home(spark)}/tables/{name}/{hashlib.sha1(location.rstrip('/').encode()).hexdigest()[:12]}"
 
 
 def reportable_lines(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -159,18 +162,15 @@ def loyalty_mart_lines(spark: SparkSession, location: str, rules: Rules = DEFAUL
     """Publish the reporting table's row set with calendar, campaign,
     membership and run stamp by full refresh; return the committed rows."""
     rows = sales.mart_line_rows(Sources(spark, location).order_detail, rules)
-    root = table_root(spark, "loyalty_mart_lines")
-    full_refresh(rows, root)
-    return read_current(spark, root)
+    return spark.read.parquet(full_refresh(rows, table_root(spark, location, "loyalty_mart_lines")))
 
 
 def loyalty_mart_refresh(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Publish the 54-column reporting table by full refresh, partitioned by
     sale year; return the committed rows."""
     mart = sales_mart_from(Sources(spark, location), rules)
-    root = table_root(spark, "loyalty_mart")
-    full_refresh(mart, root, partition_by=["solar_year"])
-    return read_current(spark, root).select(*MART_COLUMNS)
+    version = full_refresh(mart, table_root(spark, location, "loyalty_mart"), partition_by=["solar_year"])
+    return spark.read.parquet(version).select(*MART_COLUMNS)
 
 
 def loyalty_mart(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -182,7 +182,7 @@ def order_detail_conform(spark: SparkSession, location: str) -> DataFrame:
     """Check raw order lines, quarantine failures, publish the conformed
     table; return the conformed rows."""
     good, bad = conform_order_detail(Sources(spark, location).order_detail)
-    conformed, _ = write_conformed(good, bad, table_root(spark, "order_detail"))
+    conformed, _ = write_conformed(good, bad, table_root(spark, location, "order_detail"))
     return spark.read.parquet(conformed)
 
 
@@ -190,5 +190,5 @@ def member_detail_conform(spark: SparkSession, location: str) -> DataFrame:
     """Conform member ids to 64-bit integers, quarantine unusable ids,
     publish the member table; return the conformed rows."""
     good, bad = conform_member_detail(Sources(spark, location).member_detail)
-    conformed, _ = write_conformed(good, bad, table_root(spark, "member_detail"))
+    conformed, _ = write_conformed(good, bad, table_root(spark, location, "member_detail"))
     return spark.read.parquet(conformed)

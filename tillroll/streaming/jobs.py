@@ -2,10 +2,11 @@
 ``job(spark, location) -> DataFrame``.
 
 Each job runs its stream until the files present have been processed
-(``availableNow``), keeping its checkpoint and output under the session's
-shared checkpoint folder, in a folder named after the job and the input
-location.  Running a job again resumes from its checkpoint: files already
-processed are not read again, and the result is unchanged.
+(``availableNow``), keeping its checkpoint and output under the lasting folder
+of ``tillroll.functions.scratch.home``, named after the job and the input
+location.  Running a job again, also from another application, resumes from
+its checkpoint: files already processed are not read again, and the result is
+unchanged.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.functions.scratch import checkpoint_root
+from tillroll.functions.scratch import home
 from tillroll.rules import DEFAULT_RULES, Rules
 from tillroll.sources.tables import table_path
 from tillroll.streaming import order_stream as st
@@ -22,7 +23,7 @@ from tillroll.streaming import order_stream as st
 
 def stream_folder(spark: SparkSession, job: str, location: str) -> str:
     digest = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/tillroll/streams/{job}/{digest}"
+    return f"{home(spark)}/streams/{job}/{digest}"
 
 
 def _orders(spark: SparkSession, location: str) -> DataFrame:
@@ -49,8 +50,12 @@ def order_detail_stream_ingest(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_dedup_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Append arriving order lines with repeated loads dropped."""
-    return _run_append(spark, location, "dedup_lines", st.dedup_rows(_orders(spark, location)))
+    """Append arriving order lines with repeated loads dropped, in whatever
+    order and however late files arrive."""
+    folder = stream_folder(spark, "dedup_lines", location)
+    table = st.DistinctTable(f"{folder}/table")
+    st.start_batches(_orders(spark, location), table.write_batch, f"{folder}/checkpoint").awaitTermination()
+    return table.read(spark)
 
 
 def stream_store_daily_sales(spark: SparkSession, location: str) -> DataFrame:
@@ -63,7 +68,7 @@ def stream_store_daily_sales(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_late_line_count(spark: SparkSession, location: str) -> DataFrame:
     """Number of purchase lines the store daily totals dropped as late."""
-    table = _run_keyed(spark, location, "store_daily_sales",
+    table = _run_keyed(spark, location, "late_line_count",
                        st.store_daily_updates(_orders(spark, location)), st.KEYS["store_daily"])
     return st.dropped_late_lines(table)
 

@@ -16,11 +16,15 @@ point without losing or repeating rows:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.expressions import campaign_of, is_list_price_sale, is_purchase
@@ -88,6 +92,44 @@ class KeyedTable:
         full_refresh(self._latest(spark), self.snapshots)
 
 
+@dataclass(frozen=True)
+class DistinctTable:
+    """A table that takes each distinct order line once, all columns compared
+    and nulls equal.
+
+    A repeat carries its original's load time, so a batch is compared only
+    with the table's rows of the same load days, and no state is kept between
+    batches.  Rows land in a folder per batch id; a replayed batch looks at
+    earlier batches alone and rewrites its own folder.
+    """
+
+    path: str
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        day = F.coalesce(F.to_date("load_time"), F.lit(dt.date(1900, 1, 1)))
+        new = rows.distinct().withColumn("load_day", day)
+        if batch_id:
+            days = [r[0] for r in rows.select(day).distinct().collect()]
+            known = self._rows(spark).where((F.col("batch_id") < batch_id) & F.col("load_day").isin(days)).alias("known")
+            same = reduce(and_, (F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in rows.columns))
+            new = new.alias("new").join(known, same, "left_anti")
+        new.write.mode("overwrite").partitionBy("load_day").parquet(f"{self.path}/batch_id={batch_id}")
+
+    def _rows(self, spark: SparkSession) -> DataFrame:
+        schema = T.StructType([*ORDER_DETAIL, T.StructField("batch_id", T.LongType()), T.StructField("load_day", T.DateType())])
+        return spark.read.schema(schema).parquet(self.path)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._rows(spark).drop("batch_id", "load_day")
+
+
+def start_batches(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    """Hand what has arrived to ``write``, one micro-batch at a time."""
+    return (rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+            .trigger(availableNow=True).start())
+
+
 def start_keyed(updates: DataFrame, table: KeyedTable, checkpoint: str, available_now: bool = True,
                 query_name: str | None = None) -> StreamingQuery:
     """Run a streaming aggregation in update mode into a keyed table."""
@@ -117,23 +159,6 @@ def ingest_rows(stream: DataFrame) -> DataFrame:
     return stream
 
 
-def dedup_rows(stream: DataFrame, delay: str = "7 days") -> DataFrame:
-    """Distinct order lines, all columns compared, nulls equal.
-
-    Repeats carry their original's load time, so duplicates are tracked
-    per load time and forgotten once the load-time watermark has passed
-    ``delay``; files are expected to arrive within ``delay`` of their
-    load time.
-    """
-    cols = stream.columns
-    # Watermarks need a zoned timestamp; the zoned copy is a function of
-    # load_time, so keying on it as well changes nothing.
-    keyed = stream.withColumn("_load_ts", F.col("load_time").cast("timestamp"))
-    return (keyed.withWatermark("_load_ts", delay)
-            .dropDuplicates([*cols, "_load_ts"])
-            .select(*cols))
-
-
 def accepted_late(stream: DataFrame, hours: int = 72) -> F.Column:
     """A line is accepted when it was loaded within ``hours`` of the start
     of its sale date."""
