@@ -6,16 +6,16 @@ the ``TEST_DATA_DIR`` environment variable.
 
 from __future__ import annotations
 
-import decimal
-import math
 import os
 import sys
 import tempfile
-from collections import Counter
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+sys.path.insert(0, ROOT)
+# Python workers must find the package too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +32,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="tillroll-warehouse-"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
@@ -43,17 +44,3 @@ def spark():
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="tillroll-test-")
-
-
-def normalise(value):
-    """Comparable form of a result value: floats to 6 places, decimals to cents."""
-    if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
-    if isinstance(value, decimal.Decimal):
-        return value.quantize(decimal.Decimal("0.01"))
-    return value
-
-
-def as_bag(rows) -> Counter:
-    """Rows as a multiset of normalised tuples (order-insensitive, duplicates kept)."""
-    return Counter(tuple(normalise(v) for v in row) for row in rows)

@@ -93,12 +93,14 @@ def test_repurchase_propensity_ranks_held_out_buyers_first(lines):
     # Area under the ROC curve on outcomes after the cutoff, which the model never saw.
     wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
     auc = wins / (len(pos) * len(neg))
-    assert auc > 0.6, auc
+    assert auc > 0.65, auc
 
 
-def brute_force_forecast(weekly: dict, horizon: int):
-    """The seasonal-naive forecast written out per line and week."""
-    last = max(w for (_, w) in weekly)
+def brute_force_forecast(weekly: dict, last_day: dt.date, horizon: int):
+    """The seasonal-naive forecast written out per line and week, after the
+    last week of which every day has passed."""
+    last = max(w for (_, w) in weekly if w + dt.timedelta(days=6) <= last_day)
+    weekly = {k: u for k, u in weekly.items() if k[1] <= last}
     out = {}
     for line in {ln for (ln, _) in weekly}:
         units = {w: u for (ln, w), u in weekly.items() if ln == line}
@@ -121,7 +123,7 @@ def brute_force_forecast(weekly: dict, horizon: int):
 def test_weekly_forecast_matches_brute_force(spark, data_dir):
     lines = Sources(spark, f"{data_dir}/sf0.001").order_detail
     weekly = {(r.product_line, r.week_start): r.units for r in models.weekly_line_units(lines).collect()}
-    want = brute_force_forecast(weekly, 13)
+    want = brute_force_forecast(weekly, lines.agg({"date_id": "max"}).first()[0], 13)
     got = models.weekly_line_demand_forecast(lines, 13).collect()
     assert {(r.product_line, r.week_start): round(r.forecast_units, 6) for r in got} == \
         {k: round(v, 6) for k, v in want.items()}

@@ -14,13 +14,13 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from conftest import as_bag
+from row_bags import as_bag
 from tillroll.plans import mart_jobs, report_jobs
 from tillroll.plans.sql import reference_names, reference_sql
 from tillroll.sources.tables import SCHEMAS
 from tillroll.streaming import jobs as stream_jobs
 
-HEADLINE = ("loyalty_mart_refresh", "basket_flags", "prior_year_member_flags", "prior_year_line_flags",
+HEADLINE = ("basket_flags", "prior_year_member_flags", "prior_year_line_flags",
             "purchase_sequence", "mart_member_columns", "multi_unit_orders", "member_purchase_gaps")
 
 

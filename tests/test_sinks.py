@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
+import pytest
+from pyspark.sql import functions as F
 
-from conftest import as_bag
+from builders import table
+from row_bags import as_bag
+from tillroll.sources.conform import conform_member_detail
 from tillroll.sources.sinks import current_version, full_refresh, read_current, refresh_years
 
 
@@ -35,4 +38,24 @@ def test_refresh_with_no_years_changes_nothing(spark, scratch_dir):
     spark.createDataFrame([(2023, 1)], "solar_year int, x int").write.partitionBy("solar_year").parquet(path)
     refresh_years(spark.createDataFrame([(2023, 5)], "solar_year int, x int"), path, [])
     assert [tuple(r) for r in spark.read.parquet(path).select("solar_year", "x").collect()] == [(2023, 1)]
-    assert dt.date.today()  # the run date plays no part in the refresh
+
+
+def test_a_failed_refresh_leaves_the_previous_version(spark, scratch_dir):
+    root = f"{scratch_dir}/table"
+    full_refresh(spark.range(3), root)
+    with pytest.raises(Exception, match="no such luck"):
+        full_refresh(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("no such luck")).cast("long"))
+                                           .otherwise(F.col("id")).alias("id")), root)
+    assert as_bag(read_current(spark, root).collect()) == as_bag([(0,), (1,), (2,)])
+
+
+def test_unusable_member_ids_are_quarantined_with_a_reason(spark):
+    # Made-up ids with typical damage.
+    ids = ["7", " 007 ", "12\n", "x9", "", "99999999999999999999", "-3"]
+    members = table(spark, "member_detail", [{"member_detail_id": i} for i in ids])
+    good, bad = conform_member_detail(members)
+    assert as_bag(good.select("member_id").collect()) == as_bag([(7,), (7,)])
+    reasons = {r["member_detail_id"]: r["failed_check"] for r in bad.collect()}
+    assert set(reasons) == set(ids[2:])
+    assert reasons["12\n"] == reasons["x9"] == reasons["-3"]
+    assert len({reasons["x9"], reasons[""], reasons["99999999999999999999"]}) == 3

@@ -107,7 +107,8 @@ def weekly_line_units(lines: DataFrame) -> DataFrame:
 def weekly_line_demand_forecast(lines: DataFrame, horizon_weeks: int = 13,
                                 history_end: dt.date | None = None) -> DataFrame:
     """Forecast weekly units per product line for the ``horizon_weeks``
-    weeks after the last observed week (or after ``history_end``).
+    weeks after the last complete week (or the last before ``history_end``).  A week is
+    complete if the lines reach its Sunday.
 
     Seasonal naive with level correction: the same week one year earlier,
     scaled by the ratio of the last 13 weeks to the same 13 weeks a year
@@ -117,6 +118,9 @@ def weekly_line_demand_forecast(lines: DataFrame, horizon_weeks: int = 13,
     weekly = weekly_line_units(lines)
     if history_end is not None:
         weekly = weekly.where(F.col("week_start") < F.lit(history_end))
+    last_day = lines.agg(F.max("date_id")).first()[0]
+    if last_day is not None:
+        weekly = weekly.where(F.date_add("week_start", 6) <= F.lit(last_day))
     last_week = weekly.agg(F.max("week_start").alias("w")).first()["w"]
     if last_week is None:
         return weekly.select("product_line", "week_start", F.col("units").cast("double").alias("forecast_units"))

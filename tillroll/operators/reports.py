@@ -71,7 +71,7 @@ def distributor_sales_share(lines: DataFrame) -> DataFrame:
     per = purchases(lines).groupBy("solar_year", "distributor_name").agg(F.sum("rrp_amount").alias("amount"))
     total = F.sum("amount").over(Window.partitionBy("solar_year"))
     return per.select("solar_year", "distributor_name", "amount",
-                      F.when(total != 0, F.col("amount") / total).cast("double").alias("share"))
+                      F.when(total != 0, F.col("amount").cast("double") / total.cast("double")).alias("share"))
 
 
 def product_line_yoy(lines: DataFrame) -> DataFrame:
@@ -80,9 +80,9 @@ def product_line_yoy(lines: DataFrame) -> DataFrame:
     prev = per.select(F.col("product_line").alias("_line"), (F.col("solar_year") + 1).alias("_year"),
                       F.col("amount").alias("prior_amount"))
     cond = F.col("product_line").eqNullSafe(F.col("_line")) & (F.col("solar_year") == F.col("_year"))
-    growth = F.when(F.col("prior_amount") != 0, F.col("amount") / F.col("prior_amount") - 1)
+    growth = F.when(F.col("prior_amount") != 0, F.col("amount").cast("double") / F.col("prior_amount").cast("double") - 1)
     return (per.join(prev, cond, "left")
-            .select("product_line", "solar_year", "amount", "prior_amount", growth.cast("double").alias("growth")))
+            .select("product_line", "solar_year", "amount", "prior_amount", growth.alias("growth")))
 
 
 def fiscal_week_sales(lines: DataFrame) -> DataFrame:

@@ -5,8 +5,7 @@ Each ``<job>.sql`` file states, in plain SQL over the source tables
 returns with its default parameters.  The statements use direct
 ``EXISTS`` / window formulations rather than the rewrites the Spark jobs
 use, so comparing the two checks the rewrites.  They are written in the
-DuckDB dialect.  A statement over the reporting table names it
-``{loyalty_mart}``; it stands for the reporting table's own statement.
+DuckDB dialect.
 """
 
 from __future__ import annotations
@@ -16,10 +15,7 @@ from importlib import resources
 
 def reference_sql(name: str) -> str:
     """The reference SQL of a job."""
-    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    if "{loyalty_mart}" in text:
-        text = text.replace("{loyalty_mart}", "(" + reference_sql("loyalty_mart_refresh").rstrip().rstrip(";") + ")")
-    return text
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def reference_names() -> list[str]:

@@ -44,7 +44,7 @@ def conform_order_detail(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def member_id_failure() -> F.Column:
     t = F.trim("member_detail_id")
     return (F.when(F.coalesce(t == "", F.lit(True)), F.lit(MEMBER_CHECKS[0]))
-             .when(~t.rlike(r"^[0-9]+$"), F.lit(MEMBER_CHECKS[1]))
+             .when(~t.rlike(r"^[0-9]+\z"), F.lit(MEMBER_CHECKS[1]))
              .when(member_id_from_text("member_detail_id").isNull(), F.lit(MEMBER_CHECKS[2])))
 
 
