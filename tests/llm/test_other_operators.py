@@ -46,7 +46,7 @@ def test_only_maximal_conversations_stay(spark):
 
 
 def test_archives_round_trip(spark, scratch_dir):
-    payloads = [b"", b"short", "é\r\n\r\nж".encode() * 9000, b"x" + BOUNDARY + b"WARC-Type: response\r\n\r\ny", None,
+    payloads = [b"", b"short", "é\r\n\r\nж".encode() * 9000, b"x" + BOUNDARY * 2 + b"WARC-Type: response\r\n\r\ny", None,
                 b"short", bytes(range(256)) * 300]
     pages = [(i, None if i == 1 else f"http://host/{i}\r\nX: 1", p) for i, p in enumerate(payloads)] + [(None, "u", b"z")]
     write_archives(spark.createDataFrame(pages, "page_id long, url string, payload binary"), f"{scratch_dir}/a", 1000, 300)

@@ -24,7 +24,9 @@ from tillroll.llm.common import key_runs, run_bounds, staged, with_lookup
 
 VERSION = "WARC/1.1"
 END = b"\r\n\r\n"
-BOUNDARY = END + VERSION.encode() + b"\r\n"
+#: What records are split at.  Its first byte doesn't recur in it, which line readers need to
+#: find it also where their buffers meet.
+BOUNDARY = VERSION.encode() + b"\r\n"
 PAGE = "urn:page:"
 DATE = "1970-01-01T00:00:00Z"
 RECORDS = ("record_type string, record_id string, target_uri string, refers_to string, "
@@ -49,7 +51,7 @@ def http_response(payload: bytes, chunk_bytes: int) -> bytes:
     that looks like the start of a record, so that no block contains one."""
     parts = [b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"]
     pieces = payload.split(BOUNDARY)
-    pieces = [(BOUNDARY[len(END):] if i else b"") + p + (END if i < len(pieces) - 1 else b"")
+    pieces = [(BOUNDARY[4:] if i else b"") + p + (BOUNDARY[:4] if i < len(pieces) - 1 else b"")
               for i, p in enumerate(pieces)]
     for piece in pieces:
         for at in range(0, len(piece), chunk_bytes):
