@@ -47,8 +47,8 @@ def test_only_maximal_conversations_stay(spark):
 
 def test_archives_round_trip(spark, scratch_dir):
     payloads = [b"", b"short", "é\r\n\r\nж".encode() * 9000, b"x" + BOUNDARY * 2 + b"WARC-Type: response\r\n\r\ny", None,
-                b"short", bytes(range(256)) * 300]
-    pages = [(i, None if i == 1 else f"http://host/{i}\r\nX: 1", p) for i, p in enumerate(payloads)] + [(None, "u", b"z")]
+                b"short", bytes(range(256)) * 300, b"about WARC/1.1", b"WARC/1.1" * 400]
+    pages = [(i, None if i == 1 else f"http://host/{i}\r\nX: WARC/1.1", p) for i, p in enumerate(payloads)] + [(None, "u", b"z")]
     write_archives(spark.createDataFrame(pages, "page_id long, url string, payload binary"), f"{scratch_dir}/a", 1000, 300)
     got = {r["record_id"]: r for r in read_archives(spark, f"{scratch_dir}/a").collect()}
     assert set(got) == {f"urn:page:{i}" for i in range(len(payloads))} and all(r["complete"] for r in got.values())

@@ -41,8 +41,9 @@ def digest(payload: bytes) -> str:
 
 def record(fields: dict[str, object], block: bytes) -> bytes:
     """Version and header lines, an empty line and the block.  Line breaks in
-    values become blanks."""
-    lines = [VERSION, *(f"{k}: {re.sub(r'[\r\n]+', ' ', str(v))}" for k, v in fields.items() if v is not None)]
+    values become blanks, and a value that ends like a version line gets one."""
+    lines = [VERSION, *(f"{k}: {re.sub(r'[\r\n]+|(?<=WARC/1\.1)\Z', ' ', str(v))}" for k, v in fields.items()
+                        if v is not None)]
     return "\r\n".join([*lines, f"Content-Length: {len(block)}"]).encode() + END + block
 
 
@@ -50,8 +51,9 @@ def http_response(payload: bytes, chunk_bytes: int) -> bytes:
     """The payload as a chunked response.  A chunk also ends inside anything
     that looks like the start of a record, so that no block contains one."""
     parts = [b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"]
-    pieces = payload.split(BOUNDARY)
-    pieces = [(BOUNDARY[4:] if i else b"") + p + (BOUNDARY[:4] if i < len(pieces) - 1 else b"")
+    mark = VERSION.encode()
+    pieces = payload.split(mark)
+    pieces = [(mark[4:] if i else b"") + p + (mark[:4] if i < len(pieces) - 1 else b"")
               for i, p in enumerate(pieces)]
     for piece in pieces:
         for at in range(0, len(piece), chunk_bytes):
