@@ -187,7 +187,9 @@ def test_surrogates_are_consistent_and_distinct(spark):
             assert pairs.setdefault(a[2:], b[2:]) == b[2:]
     assert len(set(pairs.values())) == len(pairs) and not set(pairs) & set(pairs.values())
     assert new[4]["text"] is None and new[6]["text"] == "nothing at all"
-    assert surrogate("name-f", "Иванова", b"key", 0).endswith("а")
+    assert surrogate("family-f", "Иванова", b"key", 0).endswith("а")
+    assert [x[2:] for x in entities("Mr. John Smith, Ms. Smith and Dr. who")] == [
+        ("given-m", "John"), ("family-n", "Smith"), ("family-n", "Smith")]
     card = surrogate("card", "4111 1111 1111 1111", b"key", 0)
     digits = [int(c) for c in card if c != " "]
     assert card[4] == " " and sum(d if i % 2 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0

@@ -3,7 +3,9 @@
 Each detected entity gets a stand-in of its own kind, drawn by a secret key:
 a number keeps its grouping, length and check digit, an address moves to a
 range without owners, and a name keeps its gender, script and letter
-case.  The same entity gets the same surrogate everywhere.  A table of all
+case.  The same entity gets the same surrogate everywhere; given and family
+names are entities of their own, so that a person named in full is still the
+one later called by the family name.  A table of all
 distinct entities is checked for collisions: a surrogate that two entities
 drew, or that is itself an entity of the corpus, is drawn again, round after
 round until none is left.
@@ -37,8 +39,9 @@ PATTERNS = {
     "name": r"(?<!\w)(?:" + "|".join(TITLES) + r")\.?[ ]+(?P<name>" + _NAME + r"(?:[ ]" + _NAME + r")?)",
 }
 FINDER = re.compile("|".join(f"(?P<{k}_>{p})" for k, p in PATTERNS.items()))
-#: What every entity has; texts without it are passed over.
-MAY_HOLD = "[0-9@]|" + "|".join(TITLES)
+#: What every entity has in its first word; nothing is looked for elsewhere.
+MAY_HOLD = "|".join([*"0123456789@", *TITLES])
+MARK = re.compile(MAY_HOLD)
 #: Syllables of surrogate names by script: openings, middles, and endings by gender.
 SYLLABLES = {
     "latin": (["Ba", "De", "Fi", "Ga", "Jo", "Ka", "Le", "Mi", "No", "Ra", "Sa", "Te", "Vi", "Za"],
@@ -48,22 +51,30 @@ SYLLABLES = {
 }
 
 
+def _names(m: re.Match) -> list[tuple[int, int, str, str]]:
+    """The given and family name after a title.  Only words with a capital
+    count, and one alone is a family name."""
+    words = [w for w in m["name"].split(" ") if w[0].isupper()] if m["name"][0].isupper() else []
+    kinds = [f"given-{TITLES[re.match(r'[^ .]+', m[0])[0]]}"] * (len(words) - 1)
+    kinds += ["family-f" if w[-1] in "ая" else "family-n" for w in words[-1:]]
+    out, at = [], m.start("name")
+    for kind, word in zip(kinds, words):
+        out.append((at, at + len(word), kind, word))
+        at += len(word) + 1
+    return out
+
+
 def entities(text: str | None) -> list[tuple[int, int, str, str]]:
-    """(start, end, kind, value) of what the text holds, left to right.  A
-    name's kind also tells its gender, and only words with a capital count."""
-    out = []
-    for m in FINDER.finditer(text or ""):
-        kind, start = m.lastgroup[:-1], m.start()
-        if kind == "name":
-            words = m["name"].split(" ")
-            words = words[:1 + (len(words) > 1 and words[1][0].isupper())]
-            if not words[0][0].isupper():
-                continue
-            title = re.match(r"[^\s.]+", m[0])[0]
-            start, kind = m.start("name"), f"name-{TITLES[title]}"
-            out.append((start, start + len(" ".join(words)), kind, " ".join(words)))
-        else:
-            out.append((start, m.end(), kind, m[0]))
+    """(start, end, kind, value) of what the text holds, left to right."""
+    out, text, at = [], text or "", 0
+    while mark := MARK.search(text, at):
+        word = max(at, text.rfind(" ", at, mark.start()) + 1)
+        m = next(filter(None, (FINDER.match(text, i) for i in range(word, mark.start() + 1))), None)
+        at = m.end() if m else mark.start() + 1
+        if m and m["name"]:
+            out += _names(m)
+        elif m:
+            out.append((m.start(), at, m.lastgroup[:-1], m[0]))
     return out
 
 
@@ -89,13 +100,10 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int) -> str:
     if kind == "ip":
         first = range(240, 256) if attempt < 8 else range(1, 256)
         return ".".join(str(draw(r)) for r in (first, range(256), range(256), range(256)))
-    if kind.startswith("name"):
+    if kind.startswith(("given", "family")):
         firsts, middles, ends = SYLLABLES["cyrillic" if re.search("[Ѐ-ӿ]", value) else "latin"]
-        words = []
-        for i, word in enumerate(value.split(" ")):
-            made = draw(firsts) + "".join(draw(middles) for _ in range(2 + attempt // 4)) + ends[kind[-1] if i == 0 else "n"]
-            words.append(made.upper() if word.isupper() and len(word) > 1 else made)
-        return " ".join(words)
+        made = draw(firsts) + "".join(draw(middles) for _ in range(2 + attempt)) + ends[kind[-1]]
+        return made.upper() if value.isupper() and len(value) > 1 else made
     made = [draw("0123456789") if c.isdigit() and kind != "secret" else draw("0123456789abcdef") if c.isalnum() else c
             for c in value]
     if kind == "phone" and value[0] == "+":
@@ -142,8 +150,8 @@ def redrawn_entities(found: DataFrame, key: bytes) -> DataFrame:
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """(doc_id, text, n_entities) for every row of ``docs``, with e-mail and IP
-    addresses, card, phone and social security numbers, secrets and titled
-    names exchanged for surrogates.
+    addresses, card, phone and social security numbers, secrets and the names
+    after titles exchanged for surrogates.
 
     A surrogate follows from the key and the entity, so texts needn't meet a
     table of all entities: only those with a redrawn surrogate are told about
