@@ -10,6 +10,7 @@ document in which the last block ends is taken in part.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Sequence
 
 import numpy as np
@@ -25,15 +26,30 @@ SHARD_WORDS = 250_000
 
 def apportion(claims: np.ndarray, seats: int) -> np.ndarray:
     """Whole seats for each claim by the highest quotients claim / (2s + 1);
-    ties go to the earlier claim."""
+    ties go to the earlier claim.
+
+    Rounding the exact shares gives what the method deals for a number of
+    seats close by; the few that are missing or too many follow one by one."""
     total = claims.sum()
     if seats <= 0 or total <= 0:
         return np.zeros(len(claims), np.int64)
-    sure = np.maximum(np.floor(claims * seats / total).astype(np.int64) - len(claims), 0)
-    rounds = np.arange(2 * len(claims) + 2)
-    quotients = claims[:, None] / (2 * (sure[:, None] + rounds) + 1)
-    best = np.argsort(-quotients.ravel(), kind="stable")[:seats - int(sure.sum())]
-    return sure + np.bincount(best // len(rounds), minlength=len(claims))
+    dealt = np.floor(claims * (seats / total) + 0.5).astype(np.int64)
+    missing = seats - int(dealt.sum())
+    if missing > 0:
+        queue = [(-c / (2 * s + 1), i) for i, (c, s) in enumerate(zip(claims.tolist(), dealt.tolist()))]
+    else:
+        queue = [(c / (2 * s - 1), -i) for i, (c, s) in enumerate(zip(claims.tolist(), dealt.tolist())) if s]
+    heapq.heapify(queue)
+    for _ in range(abs(missing)):
+        i = abs(queue[0][1])
+        dealt[i] += 1 if missing > 0 else -1
+        if missing > 0:
+            heapq.heapreplace(queue, (-claims[i] / (2 * dealt[i] + 1), i))
+        elif dealt[i]:
+            heapq.heapreplace(queue, (claims[i] / (2 * dealt[i] - 1), -i))
+        else:
+            heapq.heappop(queue)
+    return dealt
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], most_repeats: int) -> DataFrame:
