@@ -89,17 +89,19 @@ def member_purchase_gaps(lines: DataFrame) -> DataFrame:
 
 def first_order_product_line(lines: DataFrame) -> DataFrame:
     """Each member's first purchase date and the line with the most units
-    on it (ties to the smallest text; null when no line is known)."""
-    buys = member_purchase_lines(lines)
-    first = buys.groupBy("member_id").agg(F.min("date_id").alias("first_date"))
-    units = (buys.where(F.col("product_line").isNotNull())
-             .groupBy("member_id", "date_id", "product_line")
+    on it (ties to the smallest text; null when no line is known).
+
+    Units fold by member, date and line, and the smallest (date, no line,
+    most units, line) of a member is the answer: one scan, and both
+    steps combine on the map side."""
+    units = (member_purchase_lines(lines).groupBy("member_id", "date_id", "product_line")
              .agg(F.sum("sales_qty").alias("units")))
-    on_first = units.join(first.withColumnRenamed("first_date", "date_id"), ["member_id", "date_id"])
-    top = on_first.groupBy("member_id").agg(F.max("units").alias("_top"))
-    best = (on_first.join(top, "member_id").where(F.col("units") == F.col("_top"))
-            .groupBy("member_id").agg(F.min("product_line").alias("first_line")))
-    return first.join(best, "member_id", "left").select("member_id", "first_date", "first_line")
+    first = F.min(F.struct(F.col("date_id").isNull().alias("undated"), "date_id",
+                           F.col("product_line").isNull().alias("unnamed"),
+                           F.coalesce(-F.col("units"), F.lit(2 ** 62)).alias("fewest"), "product_line"))
+    return (units.groupBy("member_id").agg(first.alias("first"))
+            .select("member_id", F.col("first.date_id").alias("first_date"),
+                    F.col("first.product_line").alias("first_line")))
 
 
 def member_rfm(lines: DataFrame, as_of) -> DataFrame:
