@@ -1,4 +1,4 @@
-"""Table sinks: versioned full refresh and per-year partition refresh."""
+"""Table sinks: versioned full refresh and refresh of single years."""
 
 from __future__ import annotations
 
@@ -24,20 +24,21 @@ def test_full_refresh_round_trip_and_rerun(spark, scratch_dir):
 
 
 def test_refresh_years_replaces_only_given_years(spark, scratch_dir):
-    path = f"{scratch_dir}/by_year"
-    base = spark.createDataFrame([(2023, 1), (2023, 2), (2024, 3)], "solar_year int, x int")
-    base.write.partitionBy("solar_year").parquet(path)
+    root = f"{scratch_dir}/by_year"
+    base = spark.createDataFrame([(2023, 1), (2023, 2), (2024, 3), (None, 4)], "solar_year int, x int")
+    before = full_refresh(base, root, ["solar_year"])
     update = spark.createDataFrame([(2024, 30), (2025, 40), (2023, 999)], "solar_year int, x int")
-    refresh_years(update, path, [2024, 2025])
-    got = spark.read.parquet(path).select("solar_year", "x").collect()
-    assert as_bag(got) == as_bag([(2023, 1), (2023, 2), (2024, 30), (2025, 40)])
+    refresh_years(update, root, [2024, 2025])
+    got = read_current(spark, root).select("solar_year", "x").collect()
+    assert as_bag(got) == as_bag([(2023, 1), (2023, 2), (None, 4), (2024, 30), (2025, 40)])
+    assert spark.read.parquet(before).count() == 4
 
 
 def test_refresh_with_no_years_changes_nothing(spark, scratch_dir):
-    path = f"{scratch_dir}/untouched"
-    spark.createDataFrame([(2023, 1)], "solar_year int, x int").write.partitionBy("solar_year").parquet(path)
-    refresh_years(spark.createDataFrame([(2023, 5)], "solar_year int, x int"), path, [])
-    assert [tuple(r) for r in spark.read.parquet(path).select("solar_year", "x").collect()] == [(2023, 1)]
+    root = f"{scratch_dir}/untouched"
+    before = full_refresh(spark.createDataFrame([(2023, 1)], "solar_year int, x int"), root, ["solar_year"])
+    assert refresh_years(spark.createDataFrame([(2023, 5)], "solar_year int, x int"), root, []) == before
+    assert current_version(spark, root) == before
 
 
 def test_a_failed_refresh_leaves_the_previous_version(spark, scratch_dir):
