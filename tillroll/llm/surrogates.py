@@ -40,8 +40,7 @@ PATTERNS = {
 }
 FINDER = re.compile("|".join(f"(?P<{k}_>{p})" for k, p in PATTERNS.items()))
 #: What every entity has in its first word; nothing is looked for elsewhere.
-MAY_HOLD = "|".join([*"0123456789@", *TITLES])
-MARK = re.compile(MAY_HOLD)
+MARK = re.compile("|".join([*"0123456789@", *TITLES]))
 #: Syllables of surrogate names by script: openings, middles, and endings by gender.
 SYLLABLES = {
     "latin": (["Ba", "De", "Fi", "Ga", "Jo", "Ka", "Le", "Mi", "No", "Ra", "Sa", "Te", "Vi", "Za"],
@@ -169,7 +168,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
             for t, m in zip(texts, redrawn)], columns=["text", "n"])
 
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("sig"),
-                       F.when(F.col("text").rlike(MAY_HOLD), F.col("text")).alias("suspect"))
+                       F.col("text").alias("suspect"))
     each = staged(rows.where("suspect is not null").select("sig", F.explode(detected("suspect")).alias("e"))
                   .select("sig", "e.*").distinct(), "entities")
     redrawn = staged(each.join(redrawn_entities(each, key), ["kind", "value"]).groupBy("sig")
