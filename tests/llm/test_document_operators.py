@@ -17,7 +17,7 @@ from tillroll.llm.mixing import apportion, mix, mixed_documents
 from tillroll.llm.packing import best_fit, pack
 from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.substring_dedup import remove_repeated_passages
-from tillroll.llm.surrogates import entities, replace_personal_data, surrogate
+from tillroll.llm.surrogates import entities, replace_personal_data, replaced, surrogate
 
 
 @pytest.fixture(scope="module")
@@ -195,6 +195,20 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert card[4] == " " and sum(d if i % 2 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
 
 
+def test_names_go_wherever_they_stand():
+    # Made-up people.
+    text = ("Smith? Mr. John Smith came. Smith said that JOHN and Anna Smith-Jones took Smith's car. "
+            "Herr Dr. Müller, Dr. J. R. Brown and Mrs. Ann B. Lee left; Brown, Müller and _Lee_ waved. A smith, Smithson")
+    new, n = replaced(text, b"key", {})
+    john, smith, brown, lee, mueller, ann = (surrogate(k, v, b"key", 0) for k, v in (
+        ("given-m", "John"), ("family-n", "Smith"), ("family-n", "Brown"), ("family-n", "Lee"), ("family-n", "Müller"),
+        ("given-f", "Ann")))
+    assert n == 14 and new == (
+        f"{smith}? Mr. {john} {smith} came. {smith} said that {john.upper()} and Anna {smith}-Jones took {smith}'s car. "
+        f"Herr Dr. {mueller}, Dr. J. R. {brown} and Mrs. {ann} B. {lee} left; {brown}, {mueller} and _{lee}_ waved. "
+        "A smith, Smithson")
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for operator in (near_duplicates, remove_repeated_passages, drop_common_lines, judge_documents, mix,

@@ -27,7 +27,10 @@ from tillroll.llm.common import staged, with_lookup
 TITLES = {"Mr": "m", "Herr": "m", "Monsieur": "m", "Señor": "m", "Г-н": "m", "Господин": "m",
           "Mrs": "f", "Ms": "f", "Frau": "f", "Madame": "f", "Señora": "f", "Г-жа": "f", "Госпожа": "f",
           "Dr": "n", "Prof": "n"}
-_NAME = r"[^\W\d_]+(?:[-'’][^\W\d_]+)*"
+_TITLE = "(?:" + "|".join(TITLES) + ")"
+#: A word that can be a name: no title, and without a possessive 's.
+_NAME = rf"(?!{_TITLE}(?!\w))[^\W\d_]+(?:[-'’](?!s(?!\w))[^\W\d_]+)*"
+_INITIALS = r"(?:[^\W\d_]\.[ ]?)*"
 #: Kinds of entities in the order in which they are looked for.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
@@ -36,10 +39,13 @@ PATTERNS = {
     "card": r"(?<!\d)(?:\d{4}[ -]?){3}\d{4}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\d)",
-    "name": r"(?<!\w)(?:" + "|".join(TITLES) + r")\.?[ ]+(?P<name>" + _NAME + r"(?:[ ]" + _NAME + r")?)",
+    "name": rf"(?<!\w)(?:{_TITLE}\.?[ ]+)+{_INITIALS}(?P<name>{_NAME}(?:[ ]{_INITIALS}{_NAME})?)",
 }
 FINDER = re.compile("|".join(f"(?P<{k}_>{p})" for k, p in PATTERNS.items()))
-#: What every entity has in its first word; nothing is looked for elsewhere.
+NAME = re.compile(rf"(?<![^\W_]){_NAME}(?![^\W_])")
+LETTERS = re.compile(r"[^\W\d_]+")
+#: What every entity has in its first word, but for names that a title
+#: announced elsewhere in the text.
 MARK = re.compile("|".join([*"0123456789@", *TITLES]))
 #: Syllables of surrogate names by script: openings, middles, and endings by gender.
 SYLLABLES = {
@@ -52,14 +58,31 @@ SYLLABLES = {
 
 def _names(m: re.Match) -> list[tuple[int, int, str, str]]:
     """The given and family name after a title.  Only words with a capital
-    count, and one alone is a family name."""
-    words = [w for w in m["name"].split(" ") if w[0].isupper()] if m["name"][0].isupper() else []
+    count, initials don't, and one word alone is a family name."""
+    words = [w for w in NAME.finditer(m["name"]) if not m["name"].startswith(".", w.end())]
+    words = [w for w in words if w[0][0].isupper()] if m["name"][0].isupper() else []
     kinds = [f"given-{TITLES[re.match(r'[^ .]+', m[0])[0]]}"] * (len(words) - 1)
-    kinds += ["family-f" if w[-1] in "ая" else "family-n" for w in words[-1:]]
-    out, at = [], m.start("name")
-    for kind, word in zip(kinds, words):
-        out.append((at, at + len(word), kind, word))
-        at += len(word) + 1
+    kinds += ["family-f" if w[0][-1] in "ая" else "family-n" for w in words[-1:]]
+    at = m.start("name")
+    return [(at + w.start(), at + w.end(), kind, w[0]) for kind, w in zip(kinds, words)]
+
+
+def _mentions(text: str, found: list[tuple[int, int, str, str]]) -> list[tuple[int, int, str, str]]:
+    """Where the names among ``found`` stand without a title, before or after
+    the titled place, alone or as part of a double name.  Capitals may differ
+    after the first letter; the value is that of the titled name."""
+    named: dict[str, tuple[str, str]] = {}
+    for _, _, kind, value in found:
+        if kind.startswith(("given", "family")) and len(value) > 1:
+            named.setdefault(value.casefold(), (kind, value))
+    out, at = [], 0
+    for start, end in [(x[0], x[1]) for x in found] + [(len(text), len(text))] if named else []:
+        for word in NAME.finditer(text, at, start):
+            whole = word[0].casefold() in named
+            for part in [word] if whole else LETTERS.finditer(text, *word.span()):
+                if part[0][0].isupper() and part[0].casefold() in named:
+                    out.append((*part.span(), *named[part[0].casefold()]))
+        at = end
     return out
 
 
@@ -74,7 +97,7 @@ def entities(text: str | None) -> list[tuple[int, int, str, str]]:
             out += _names(m)
         elif m:
             out.append((m.start(), at, m.lastgroup[:-1], m[0]))
-    return out
+    return sorted(out + _mentions(text, out))
 
 
 def _luhn(digits: str) -> int:
@@ -118,7 +141,10 @@ def replaced(text: str, key: bytes, redrawn: dict[tuple[str, str], int]) -> tupl
     has the attempt at which an entity got its surrogate, if not the first."""
     out, at, found = [], 0, entities(text)
     for start, end, kind, value in found:
-        out += [text[at:start], surrogate(kind, value, key, redrawn.get((kind, value), 0))]
+        new, old = surrogate(kind, value, key, redrawn.get((kind, value), 0)), text[start:end]
+        if old != value:
+            new = new.upper() if old.isupper() else new.capitalize()
+        out += [text[at:start], new]
         at = end
     return "".join([*out, text[at:]]), len(found)
 
@@ -149,8 +175,9 @@ def redrawn_entities(found: DataFrame, key: bytes) -> DataFrame:
 
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """(doc_id, text, n_entities) for every row of ``docs``, with e-mail and IP
-    addresses, card, phone and social security numbers, secrets and the names
-    after titles exchanged for surrogates.
+    addresses, card, phone and social security numbers, secrets and names
+    exchanged for surrogates.  Names are those that follow a title somewhere in
+    the text; there they go wherever they stand, with or without the title.
 
     A surrogate follows from the key and the entity, so texts needn't meet a
     table of all entities: only those with a redrawn surrogate are told about
