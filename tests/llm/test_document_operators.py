@@ -209,6 +209,25 @@ def test_names_go_wherever_they_stand():
         "A smith, Smithson")
 
 
+# Made-up numbers.
+@pytest.mark.parametrize("number", [
+    "+1 (743) 555-3824", "+12125550199", "(212) 555-0199", "212.555.0199", "+44 20 7946 0958", "07700 900123",
+    "+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "0033 6 12 34 56 78", "06 12 34 56 78", "06.12.34.56.78", "0612345678",
+    "+49 30 1234567", "+49 (0)30 1234567", "030 1234567", "(030) 123 45 67", "0171/1234567", "030 123 456 78",
+    "+34 612 34 56 78", "612 34 56 78", "91 234 56 78", "612 345 678"])
+def test_phone_numbers_of_several_countries(number):
+    assert [x[2:] for x in entities(f"Tel.: {number}, or later")] == [("phone", number)]
+    for key in (b"a", b"b", b"c", b"d"):
+        new = surrogate("phone", number, key, 0)
+        assert new != number and [x[2:] for x in entities(f"({new})")] == [("phone", new)]
+
+
+def test_other_numbers_are_no_phone_numbers():
+    text = "On 2024-05-12 10:30 and 12.05.2024, 1,234,567 of 12,000,000 paid 0.12345678 or 06 12 34; 1990 2000 10 20"
+    assert entities(text) == []
+    assert [x[3] for x in entities("+33 6 12 34 56 78 2024")] == ["+33 6 12 34 56 78"]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for operator in (near_duplicates, remove_repeated_passages, drop_common_lines, judge_documents, mix,

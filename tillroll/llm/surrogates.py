@@ -31,6 +31,26 @@ _TITLE = "(?:" + "|".join(TITLES) + ")"
 #: A word that can be a name: no title, and without a possessive 's.
 _NAME = rf"(?!{_TITLE}(?!\w))[^\W\d_]+(?:[-'’](?!s(?!\w))[^\W\d_]+)*"
 _INITIALS = r"(?:[^\W\d_]\.[ ]?)*"
+#: What may stand between two digits of a phone number: nothing, or one of these.
+_BREAK = r"(?:[ \u00a0\u202f.\u2011-]|[ ]?/[ ]?|[ ]-[ ])"
+_GAP = _BREAK + "?"
+_COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+#: Ways to write a phone number.  The lengths of North American, French and
+#: Spanish numbers are fixed, so a number that follows isn't taken along.
+PHONES = [
+    r"(?:\+|00(?=[1-9]\d{0,2}[ \u00a0]))(?:" + "|".join([
+        rf"1{_GAP}\(?\d{{3}}\)?(?:{_GAP}\d){{7}}",
+        rf"3[34]{_GAP}(?:\(0\){_GAP})?\d(?:{_GAP}\d){{8}}",
+        rf"[1-9]\d{{0,2}}{_GAP}\(\d{{1,5}}\){_GAP}\d(?:{_GAP}\d){{3,10}}",
+        rf"[1-9](?:{_GAP}\d){{7,14}}"]) + ")",
+    rf"(?<!\d[-./,:])0[1-9](?:{_GAP}\d\d){{4}}",
+    rf"(?<!\d[-./,:])(?:\(0[1-9]\d{{1,4}}\){_GAP}|0[1-9]\d{{1,4}}{_BREAK})\d(?:{_GAP}\d){{4,8}}",
+    r"(?<!\d[-./,:])0[1-9]\d{8,9}",
+    rf"(?<!\d[-./,:])(?:[6-9]\d\d{_BREAK}\d\d|[89]\d{_BREAK}\d{{3}})(?:{_BREAK}\d\d){{2}}",
+    r"(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}",
+]
+#: The part of a phone number that its surrogate keeps: country and trunk code.
+KEPT = re.compile(rf"(?:\+|00){_COUNTRY}(?:[ ]?\(0\))?|\(?0?\d")
 #: Kinds of entities in the order in which they are looked for.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
@@ -38,7 +58,7 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<!\d)(?:\d{4}[ -]?){3}\d{4}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\d)",
+    "phone": r"(?<![\w+])(?:" + "|".join(PHONES) + r")(?!\d)",
     "name": rf"(?<!\w)(?:{_TITLE}\.?[ ]+)+{_INITIALS}(?P<name>{_NAME}(?:[ ]{_INITIALS}{_NAME})?)",
 }
 FINDER = re.compile("|".join(f"(?P<{k}_>{p})" for k, p in PATTERNS.items()))
@@ -128,9 +148,8 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int) -> str:
         return made.upper() if value.isupper() and len(value) > 1 else made
     made = [draw("0123456789") if c.isdigit() and kind != "secret" else draw("0123456789abcdef") if c.isalnum() else c
             for c in value]
-    if kind == "phone" and value[0] == "+":
-        country = re.match(r"\+\d{1,3}(?=[ .(-])", value)
-        made[:country.end() if country else 1] = value[:country.end() if country else 1]
+    if kind == "phone" and attempt < 8 and (kept := KEPT.match(value)):
+        made[:kept.end()] = kept[0]
     if kind == "card":
         made[-1] = str(_luhn("".join(c for c in made[:-1] if c.isdigit())))
     return "".join(made)
