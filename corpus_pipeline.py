@@ -7,7 +7,7 @@ documents of the same columns; the last returns the packed sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.scratch import new_run_folder
@@ -19,14 +19,20 @@ from tillroll.llm.simhash import near_duplicates
 from tillroll.sources.tables import table_path
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is among ``ids``."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+def _row_key(docs: DataFrame) -> Column:
+    """A hash of all columns and of which of them are null.  Verdicts are given
+    by it, since ``doc_id`` may be null or stand for several texts."""
+    return F.xxhash64(*[docs[c] for c in docs.columns], *[docs[c].isNull() for c in docs.columns])
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules or come from a failed host."""
-    return _only(docs, judge_documents(docs).where("kept"))
+    """Drop documents that fail the quality rules or come from a failed host.
+
+    Each row is judged by its own text and host, with or without ``doc_id``;
+    repeated rows stay repeated."""
+    keyed = docs.withColumn("_row", _row_key(docs))
+    kept = judge_documents(keyed.select(F.col("_row").alias("doc_id"), "text", "source")).where("kept")
+    return keyed.join(kept.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_semi").select(*docs.columns)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +42,16 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    return _only(docs, near_duplicates(docs, shingle_words=4, max_bits=4).where("doc_id = component_id"))
+    """Keep one row of each near-duplicate group: that with the smallest
+    ``doc_id``, or one without id if the group has no other.  Rows that repeat
+    a ``doc_id`` are compared by their texts like any others."""
+    keyed = docs.withColumn("_row", _row_key(docs))
+    groups = (near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+              .select(F.col("doc_id").alias("_row"), "component_id").distinct())
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = (keyed.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
+             .agg(F.min(order).alias("first")).select("first._row"))
+    return keyed.dropDuplicates(["_row"]).join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
