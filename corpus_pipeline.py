@@ -60,8 +60,11 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 words."""
-    return pack(docs)
+    """Pack the documents into sequences of 2048 words.
+
+    Copies of a document, the shortened one included, go to different
+    sequences.  Those without ``doc_id`` are known by how their text begins."""
+    return pack(docs, cluster=F.coalesce(F.col("doc_id").cast("string"), F.substring("text", 1, 40)))
 
 
 STAGES = [

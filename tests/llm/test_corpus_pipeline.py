@@ -9,7 +9,8 @@ from corpus_rows import SCHEMA, bag, corpus, smallest_reachable
 
 import corpus_pipeline
 from tillroll.llm.host_quality import judge_documents
-from tillroll.llm.simhash import fingerprint
+from tillroll.llm.packing import pack
+from tillroll.llm.simhash import fingerprint, near_duplicate_texts
 
 #: Made-up rows: a good text without id, and one under the id of a short text.
 GOOD = " ".join(f"word{i}" for i in range(80))
@@ -39,3 +40,15 @@ def test_one_row_stays_of_each_near_duplicate_group(spark, rows):
     left = corpus_pipeline.near_dedup(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
     assert bag((r["doc_id"],) for r in left) == bag((i,) for i in want)
     assert {group_of[rows.index(tuple(r))] for r in left} == set(ids)
+
+
+def test_copies_and_near_duplicates_are_packed_apart(spark):
+    # Made-up texts: a document with a shortened copy, and two that differ in the last word.
+    long = " ".join(f"word{i}" for i in range(400))
+    copies = spark.createDataFrame([(1, long, "a"), (1, long[:900], "b"), (None, long, "c"), (None, long[:900], "d")],
+                                   "doc_id long, text string, source string")
+    packed = corpus_pipeline.packing(spark, copies, "").collect()
+    assert len({(r["bin_id"], r["doc_id"]) for r in packed}) == 4
+    near = spark.createDataFrame([(1, long, "a"), (2, long + " end", "b"), (3, "something else", "c")], copies.schema)
+    packed = {r["doc_id"]: r["bin_id"] for r in pack(near, merged=near_duplicate_texts(near)).collect()}
+    assert packed[1] != packed[2] and packed[3] in (packed[1], packed[2])

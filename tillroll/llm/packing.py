@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import n_words, staged
+from tillroll.llm.common import n_words, staged, with_lookup
 
 SHARD_PIECES = 2048
 LOOK_AT_ONCE = 64
@@ -79,14 +79,16 @@ def best_fit(lengths: np.ndarray, sources: np.ndarray, clusters: np.ndarray, cap
 
 
 def pack(docs: DataFrame, capacity: int = 2048, most_of_source: int = 2, cluster: Column | None = None,
-         seed: int = 3) -> DataFrame:
+         merged: DataFrame | None = None, seed: int = 3) -> DataFrame:
     """(bin_id, doc_id, start, length, offset): where each piece of a document
     lies in the packed sequences of ``capacity`` words.
 
     ``start`` is the piece's first word in its document and ``offset`` its
     place in the sequence.  No sequence holds two pieces of one duplicate
     cluster (``cluster``; by default documents with equal text) or more than
-    ``most_of_source`` pieces of one source.   Texts without words
+    ``most_of_source`` pieces of one source.  ``merged`` (cluster, into) joins
+    clusters, named by the ``xxhash64`` of ``cluster`` or of the text, into
+    larger ones; those it doesn't list stay as they are.  Texts without words
     take no space and give no row.  A null source conflicts with none.
     Repeated rows are packed as often as they occur, each in another sequence.
     """
@@ -94,6 +96,9 @@ def pack(docs: DataFrame, capacity: int = 2048, most_of_source: int = 2, cluster
     sizes = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                                F.when(F.col("source").isNull(), -1).otherwise(F.xxhash64("source")).alias("source"),
                                same.alias("cluster"), n_words(F.col("text")).alias("size")).where("size > 0"), "pieces")
+    if merged is not None:
+        sizes = staged(with_lookup(sizes, staged(merged, "clusters"), "cluster").select(
+            "doc_id", "source", F.coalesce("into", "cluster").alias("cluster"), "size"), "pieces")
     pieces = (sizes.withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1,
                                                              F.lit(capacity).cast("long"))))
               .withColumn("length", F.least(F.col("size") - F.col("start"), F.lit(capacity))))

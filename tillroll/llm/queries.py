@@ -22,8 +22,10 @@ def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
-    """Where each document lies in training sequences of 2048 words."""
-    return packing.pack(_table(spark, location, "documents"))
+    """Where each document lies in training sequences of 2048 words, none of
+    which holds two near-duplicates."""
+    docs = _table(spark, location, "documents")
+    return packing.pack(docs, merged=simhash.near_duplicate_texts(docs, shingle_words=4, max_bits=4))
 
 
 def source_mix(spark: SparkSession, location: str) -> DataFrame:

@@ -151,6 +151,14 @@ def fingerprint_links(groups: DataFrame, max_bits: int, most_in_bucket: int = 20
             .mapInArrow(link, "a long, b long"))
 
 
+def near_duplicate_texts(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """(cluster, into): for the ``xxhash64`` of each text with near-duplicates
+    of another hash, the smallest hash in their group, unless it is its own."""
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    return (near_duplicates(texts, shingle_words, max_bits).where("doc_id != component_id")
+            .select(F.col("doc_id").alias("cluster"), F.col("component_id").alias("into")).distinct())
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
 
