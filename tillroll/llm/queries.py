@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.scratch import new_run_folder
-from tillroll.llm import (chat, embedding_dedup, host_quality, line_dedup, mixing, packing, simhash,
+from tillroll.llm import (centroids, chat, embedding_dedup, host_quality, line_dedup, mixing, packing, simhash,
                           substring_dedup, surrogates, warc)
 from tillroll.sources.tables import table_path
 
@@ -86,3 +86,10 @@ def documents_without_common_lines(spark: SparkSession, location: str) -> DataFr
 def near_duplicate_vectors(spark: SparkSession, location: str) -> DataFrame:
     """Links and groups of vectors with a cosine of 0.98 or more."""
     return embedding_dedup.near_vectors(_table(spark, location, "embeddings"), cosine=0.98)
+
+
+def vector_clusters(spark: SparkSession, location: str) -> DataFrame:
+    """Eight clusters of vectors after ten rounds, with their inertia."""
+    found = centroids.cluster_vectors(_table(spark, location, "embeddings"), clusters=8, rounds=10, seed=3)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
