@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.scratch import new_run_folder
 from tillroll.llm import (centroids, chat, embedding_dedup, host_quality, line_dedup, mixing, packing, simhash,
-                          substring_dedup, surrogates, warc)
+                          substring_dedup, surrogates, token_alignment, warc)
 from tillroll.sources.tables import table_path
 
 #: Environment variable with the secret that surrogates are drawn by.
 KEY_VARIABLE = "SURROGATE_KEY"
+#: Environment variable with the folder of tokenizer files, the same on every executor.
+TOKENIZER_VARIABLE = "TOKENIZER_DIR"
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -93,3 +95,10 @@ def vector_clusters(spark: SparkSession, location: str) -> DataFrame:
     found = centroids.cluster_vectors(_table(spark, location, "embeddings"), clusters=8, rounds=10, seed=3)
     return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
                         F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def token_alignment_of_documents(spark: SparkSession, location: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer line up in each document."""
+    folder = os.environ[TOKENIZER_VARIABLE]
+    return token_alignment.align_tokenizers(_table(spark, location, "documents"),
+                                            f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
