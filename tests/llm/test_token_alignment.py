@@ -22,7 +22,7 @@ def plain_alignment(rows: list[tuple]) -> list[tuple]:
 
     a, b = Tokenizer.from_file(FILES[0]), SentencePieceProcessor(model_file=FILES[1])
     a.encode_special_tokens = True
-    a_bytes, b_bytes = byte_level_tokens(a), piece_tokens(b)
+    a_bytes, b_bytes = byte_level_tokens(FILES[0]), piece_tokens(b)
     found, counts = [], Counter()
     for doc_id, text in rows:
         x, y = (a.encode(" " + text, add_special_tokens=False).ids, b.encode(text)) if text else ([], [])
@@ -60,4 +60,4 @@ def test_alignment_is_that_of_whole_texts(spark):
 @given(st.lists(st.integers(1, 60), unique=True), st.lists(st.integers(1, 60), unique=True))
 def test_groups_end_at_the_shared_offsets(a, b):
     a, b = sorted({*a, 61}), sorted({*b, 61})
-    assert [(a[i - 1], b[j - 1]) for i, j in aligned_groups(a, b)] == [(x, x) for x in a if x in b]
+    assert [(a[i - 1], b[j - 1]) for i, j in aligned_groups(a, b).tolist()] == [(x, x) for x in a if x in b]

@@ -12,59 +12,70 @@ strings is then a suffix of the other, so the number of different linked
 pairs is bounded by the vocabularies, whatever the size of the corpus, and
 their counts can be sent to every task.
 
-Texts are cut before spaces that follow other characters, where both
-tokenizers always cut too, so each different piece is encoded once per
-worker and remembered.
+Texts are cut at spaces between other characters, where both tokenizers
+always cut too, so each different piece is encoded once per worker and
+remembered.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import text_slices
+from tillroll.llm.common import staged, text_slices
 
-#: A piece reaches up to the next space that follows a character other than white space.
+#: White space by any of the definitions that the tokenizers use.
+BLANK = r"\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+#: Texts with a space at an end or beside other white space can't be cut at every space.
+IRREGULAR = f"^ | $| [{BLANK}]|[{BLANK}] "
+#: A piece of such a text ends before the next space that follows a character other than white space.
 PIECE = re.compile(r"\s*\S+(?:(?! )\s+\S+)*(?:\s+\Z)?")
-#: Pieces that a worker remembers at a time.
-MOST_PIECES = 400_000
+#: How byte-level vocabularies cut texts into words before merging bytes.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Pieces that a worker remembers at a time, and those encoded in one go.
+MOST_PIECES, BLOCK = 1_000_000, 4096
 
 COLUMNS = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
            "groups_sha256 string")
 
 
-def aligned_groups(a: list[int], b: list[int]) -> list[tuple[int, int]]:
+def aligned_groups(a: list[int], b: list[int]) -> np.ndarray:
     """Indexes after the last token of each group on both sides, given the
     ascending end offsets of the tokens; the last offsets are equal."""
-    groups, i, j = [], 0, 0
+    runs, i, j = [], 0, 0
     while i < len(a):
-        step = 1
-        while a[i:i + step] == b[j:j + step] and i < len(a):
-            taken = min(step, len(a) - i)
-            groups.extend(zip(range(i + 1, i + taken + 1), range(j + 1, j + taken + 1)))
-            i, j, step = i + taken, j + taken, 2 * step
+        at, shift, step = i, j - i, 1
+        while i < len(a) and a[i:i + step] == b[i + shift:i + shift + step]:
+            i += step
+            step *= 2
         while step > 1 and i < len(a):  # the last probe failed: halve it up to the first difference
             step //= 2
-            if a[i:i + step] == b[j:j + step]:
-                groups.extend(zip(range(i + 1, i + step + 1), range(j + 1, j + step + 1)))
-                i, j = i + step, j + step
-        if i < len(a) and a[i] != b[j]:
+            if a[i:i + step] == b[i + shift:i + shift + step]:
+                i += step
+        i = min(i, len(a))
+        if i > at:
+            runs.append((at, shift, i - at))
+        j = i + shift
+        if i < len(a):
             while a[i] != b[j]:
                 if a[i] < b[j]:
                     i += 1
                 else:
                     j += 1
+            runs.append((i, j - i, 1))
             i, j = i + 1, j + 1
-            groups.append((i, j))
-    return groups
+    starts, shifts, sizes = np.array(runs, np.int64).reshape(-1, 3).T
+    ends = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(1, sizes.sum() + 1)
+    return np.column_stack([ends, ends + np.repeat(shifts, sizes)])
 
 
 def byte_letters() -> dict[str, int]:
@@ -75,11 +86,16 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
-def byte_level_tokens(tokenizer) -> list[bytes]:
-    """The bytes of each id of a byte-level tokenizer."""
-    letters = byte_letters()
-    words = (tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size()))
-    return [bytes(letters[c] for c in w) if all(c in letters for c in w) else w.encode() for w in words]
+def byte_level_tokens(path: str) -> list[bytes]:
+    """The bytes of each id of a byte-level vocabulary; special tokens, which
+    texts never contain as such, have none."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    letters, special = byte_letters(), {t["content"] for t in content["added_tokens"]}
+    tokens = [b""] * (1 + max(content["model"]["vocab"].values()))
+    for word, i in content["model"]["vocab"].items():
+        tokens[i] = b"" if word in special else bytes(letters[c] for c in word)
+    return tokens
 
 
 def piece_tokens(processor) -> list[bytes]:
@@ -90,17 +106,23 @@ def piece_tokens(processor) -> list[bytes]:
 
 
 class PieceBook:
-    """What both tokenizers make of the pieces seen so far."""
+    """What both tokenizers make of the pieces seen so far.  A piece is known
+    by its text without the space before it."""
 
     def __init__(self, byte_level_file: str, piece_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.a, self.b = Tokenizer.from_file(byte_level_file), SentencePieceProcessor(model_file=piece_file)
-        self.a.encode_special_tokens = True
-        self.a_bytes, self.b_bytes = byte_level_tokens(self.a), piece_tokens(self.b)
-        self.a_length, self.b_length = (np.array(list(map(len, t))) for t in (self.a_bytes, self.b_bytes))
+        from tiktoken import Encoding
+
+        tokens = byte_level_tokens(byte_level_file)
+        # Ids of this kind of vocabulary follow the order of its merges.
+        self.a = Encoding("bytes", pat_str=WORDS, special_tokens={},
+                          mergeable_ranks={t: i for i, t in enumerate(tokens) if t})
+        self.b = SentencePieceProcessor(model_file=piece_file)
+        self.b_bytes = piece_tokens(self.b)
+        self.lengths = [np.array(list(map(len, t))) for t in (tokens, self.b_bytes)]
+        # Each id as text, followed by the mark inside and at the end of a group.
+        self.written = [[np.array([f"{i}{mark}" for i in range(len(t))], object) for mark in marks]
+                        for t, marks in ((tokens, ",|"), (self.b_bytes, ",;"))]
         self.forget()
 
     def forget(self) -> None:
@@ -112,40 +134,55 @@ class PieceBook:
 
     def numbers(self, pieces: list[str]) -> np.ndarray:
         """The number of each piece; new ones are encoded first."""
-        found = list(map(self.known.get, pieces))
-        if None in found:
-            self._learn(list(dict.fromkeys(p for p, i in zip(pieces, found) if i is None)))
-            found = list(map(self.known.__getitem__, pieces))
-        return np.array(found, np.int64)
+        new = list(dict.fromkeys(p for p in pieces if p not in self.known))
+        # Only pieces that end in a letter or mark may stand before others.
+        whole = [p for p in new if p and not p[-1].isspace()]
+        for at in range(0, len(whole), BLOCK):
+            self._learn(whole[at:at + BLOCK])
+        for p in new:
+            if not p or p[-1].isspace():
+                self._learn([p])
+        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
     def _learn(self, new: list[str]) -> None:
-        a = [e.ids for e in self.a.encode_batch(new, add_special_tokens=False)]
-        b = self.b.encode([p[1:] for p in new], num_threads=1)  # it puts a space before each text itself
-        for i, p in enumerate(new):
-            data = p.encode()
-            if (b"".join(map(self.a_bytes.__getitem__, a[i])) != data
-                    or b"".join(map(self.b_bytes.__getitem__, b[i])) != data):
-                a[i], b[i] = [], []
-        flat_a, flat_b = [t for x in a for t in x], [t for x in b for t in x]
-        ends = lambda ids, length: np.cumsum(length[ids]).tolist() if ids else []
-        groups = aligned_groups(ends(flat_a, self.a_length), ends(flat_b, self.b_length))
-        sizes = np.array([(len(x), len(y)) for x, y in zip(a, b)], np.int64)
-        after = np.array(groups, np.int64).reshape(-1, 2)
-        stops = np.searchsorted(after[:, 0], np.cumsum(sizes[:, 0]), side="right")
-        links = (np.array(flat_a, np.int64)[after[:, 0] - 1] * len(self.b_bytes)
-                 + np.array(flat_b, np.int64)[after[:, 1] - 1]) if groups else np.zeros(0, np.int64)
-
-        a_text, b_text, i, j, g = list(map(str, flat_a)), list(map(str, flat_b)), 0, 0, 0
-        have = len(self.texts)
-        for n, (piece, stop) in enumerate(zip(new, stops.tolist())):
-            parts = []
-            for i_end, j_end in groups[g:stop]:
-                parts.append(f"{','.join(a_text[i:i_end])}|{','.join(b_text[j:j_end])}")
-                i, j = i_end, j_end
-            g = stop
-            self.known[piece] = have + n
-            self.texts.append(";".join(parts))
-        total = len(self.texts)
+        """Encode pieces as one text.  If a tokenizer changes it, its halves
+        are tried, down to the piece that has no tokens for that reason."""
+        text = " ".join(new)
+        a = self.a.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64)
+        b = self.b.encode(text)  # puts the space before the text itself
+        data = (" " + text).encode()
+        if b"".join(map(self.b_bytes.__getitem__, b)) != data:
+            if len(new) > 1:
+                self._learn(new[:len(new) // 2])
+                self._learn(new[len(new) // 2:])
+            else:
+                self._keep(new, np.zeros((1, 2), np.int64), np.zeros(1, np.int64), np.zeros(0, np.int64), [""])
+            return
+        b = np.array(b, np.int64)
+        ends = np.cumsum(self.lengths[0][a])
+        groups = aligned_groups(ends.tolist(), np.cumsum(self.lengths[1][b]).tolist())
+        stops = np.cumsum([len(p.encode()) + 1 for p in new])
+        last = np.searchsorted(ends[groups[:, 0] - 1], stops) + 1  # groups up to the end of each piece
+        after = groups[last - 1]
+
+        # The ids of both sides in the order of the written groups.
+        in_group = np.diff(groups, axis=0, prepend=0)
+        order = [np.arange(len(a)) + np.repeat(groups[:, 1] - in_group[:, 1], in_group[:, 0]),
+                 np.arange(len(b)) + np.repeat(groups[:, 0], in_group[:, 1])]
+        written = np.empty(len(a) + len(b), object)
+        for side, ids in enumerate((a, b)):
+            written[order[side]] = self.written[side][0][ids]
+            closing = groups[:, side] - 1
+            written[order[side][closing]] = self.written[side][1][ids[closing]]
+        parts, cuts = written.tolist(), after.sum(axis=1).tolist()
+        texts = ["".join(parts[s:e])[:-1] for s, e in zip([0, *cuts], cuts)]
+        self._keep(new, np.diff(after, axis=0, prepend=0), last,
+                   a[groups[:, 0] - 1] * len(self.b_bytes) + b[groups[:, 1] - 1], texts)
+
+    def _keep(self, new: list[str], sizes: np.ndarray, stops: np.ndarray, links: np.ndarray, texts: list[str]) -> None:
+        have, total = len(self.texts), len(self.texts) + len(new)
+        self.known.update(zip(new, range(have, total)))
+        self.texts += texts
         if total > len(self.sizes):
             self.sizes = np.resize(self.sizes, (2 * total, 2))
             self.starts = np.resize(self.starts, 2 * total + 1)
@@ -169,59 +206,65 @@ def piece_book(byte_level_file: str, piece_file: str) -> PieceBook:
     return PieceBook(byte_level_file, piece_file)
 
 
-def _numbered(book: PieceBook, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Numbers of the pieces of all texts that both tokenizers give back
-    unchanged, one after the other, with their numbers of pieces (0 for the
-    other texts) and the start of each text."""
+def _numbered(book: PieceBook, docs: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+    """``docs`` in the order in which they were cut, the numbers of the pieces
+    of all texts that both tokenizers give back unchanged, one text after the
+    other, and how many pieces each has (0 for the other texts)."""
     if len(book.known) > MOST_PIECES:
         book.forget()
-    pieces: list[str] = []
-    counts = np.zeros(len(texts), np.int64)
-    for n, text in enumerate(texts):
-        if text:
-            text = " " + text
-            found = PIECE.findall(text) or [text]
-            pieces += found
-            counts[n] = len(found)
-    numbers = book.numbers(pieces)
-    of = np.repeat(np.arange(len(texts)), counts)
-    changed = np.bincount(of[book.sizes[numbers, 0] == 0], minlength=len(texts)) > 0
-    counts[changed] = 0
-    return numbers[~changed[of]], counts, np.cumsum(counts) - counts
-
-
-def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    different, at = np.unique(codes, return_inverse=True)
-    return different, np.bincount(at, counts, len(different)).astype(np.int64)
-
-
-def link_counts(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
-    """(code, n): how often the last tokens of a group are each pair of ids,
-    with ``code`` = first id * size of the second vocabulary + second id."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = pc.fill_null(docs["text"], "")
+    odd = pc.match_substring_regex(texts, IRREGULAR).to_numpy(zero_copy_only=False)
+    order = np.argsort(odd, kind="stable")
+    n_regular = len(odd) - int(odd.sum())
+    docs, texts = docs.take(pa.array(order)), texts.take(pa.array(order))
+
+    cut = pc.split_pattern(texts.slice(0, n_regular), " ")
+    counts = pc.list_value_length(cut).to_numpy(zero_copy_only=False).astype(np.int64)
+    pieces = cut.flatten().dictionary_encode()
+    numbers = book.numbers(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
+    rest = [[p[1:] for p in PIECE.findall(" " + t) or [" " + t]] for t in texts.slice(n_regular).to_pylist()]
+    numbers = np.concatenate([numbers, book.numbers([p for found in rest for p in found])])
+    counts = np.concatenate([counts, np.array(list(map(len, rest)), np.int64)])
+
+    of = np.repeat(np.arange(len(counts)), counts)
+    empty = pc.equal(texts, "").to_numpy(zero_copy_only=False)
+    without = empty | (np.bincount(of[book.sizes[numbers, 0] == 0], minlength=len(counts)) > 0)
+    return docs, numbers[~without[of]], np.where(without, 0, counts)
+
+
+def token_groups(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
+    """(doc_id, n_a, n_b, groups_sha256, links) per document of ``docs``, with
+    a code per link: first id * size of the second vocabulary + second id."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         book = piece_book(byte_level_file, piece_file)
-        held = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
         for batch in text_slices(batches):
-            numbers, seen = np.unique(_numbered(book, batch["text"].to_pylist())[0], return_counts=True)
+            batch, numbers, n_pieces = _numbered(book, batch)
+            ends = np.cumsum(n_pieces)
             links, per_piece = book.links_of(numbers)
-            held.append(_summed(links, np.repeat(seen, per_piece)))
-            if len(held) > 16:
-                held = [_summed(*map(np.concatenate, zip(*held)))]
-        codes, counts = _summed(*map(np.concatenate, zip(*held)))
-        yield pa.RecordBatch.from_pydict({"code": codes, "n": counts})
+            sizes = np.zeros((len(numbers) + 1, 3), np.int64)
+            np.cumsum(np.column_stack([book.sizes[numbers], per_piece]), axis=0, out=sizes[1:])
+            n_a, n_b, _ = (sizes[ends] - sizes[ends - n_pieces]).T
+            texts, order = book.texts, numbers.tolist()
+            digests = [hashlib.sha256(";".join([texts[i] for i in order[e - n:e]]).encode()).hexdigest() if n else ""
+                       for e, n in zip(ends.tolist(), n_pieces.tolist())]
+            offsets = pa.array(np.append(0, sizes[ends, 2]), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(n_a), pa.array(n_b), pa.array(digests, pa.string()),
+                 pa.ListArray.from_arrays(offsets, pa.array(links))], ["doc_id", "n_a", "n_b", "groups_sha256", "links"])
 
-    return docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        describe, "doc_id long, n_a long, n_b long, groups_sha256 string, links array<long>")
 
 
 def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
     """How the tokens of a byte-level tokenizer (a) and of a piece tokenizer
     with byte fallback (b) line up in every document of ``docs`` (doc_id, text).
 
-    Returns (doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups):
-    the tokens of both sides, the groups, the links between tokens that end
-    together, how many of the links are the most frequent one of their b id in
-    the corpus, the sum of the links' frequencies, and the SHA-256 of the ids
-    of all groups, written ``a1,a2|b1;a3|b2,b3``.
+    Returns (doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum,
+    groups_sha256): the tokens of both sides, the groups, the links between
+    tokens that end together, how many of the links are the most frequent one
+    of their b id in the corpus, the sum of the links' frequencies, and the
+    SHA-256 of the ids of all groups, written ``a1,a2|b1;a3|b2,b3``.
 
     Both tokenizers read a space and the text.  Null and empty texts, and those
     that one side doesn't give back byte for byte, have no tokens and an empty
@@ -229,33 +272,24 @@ def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str) ->
     their own; further columns are ignored.  The two files must lie at the same
     path on every executor.
     """
-    pairs = link_counts(docs, byte_level_file, piece_file).toPandas().sort_values("code")  # bounded by the vocabularies
+    groups = staged(token_groups(docs, byte_level_file, piece_file), "token-groups")
+    # The vocabularies bound the number of different pairs.
+    pairs = groups.select(F.explode("links").alias("code")).groupBy("code").agg(F.count("*").alias("n")).toPandas()
+    pairs = pairs.sort_values("code")
     codes, counts = pairs["code"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        book = piece_book(byte_level_file, piece_file)
-        b_ids = codes % len(book.b_bytes)
-        most = np.zeros(len(book.b_bytes), np.int64)
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        b_ids = codes % len(piece_book(byte_level_file, piece_file).b_bytes)
+        most = np.zeros(b_ids.max(initial=0) + 1, np.int64)
         np.maximum.at(most, b_ids, counts)
-        best = counts == most[b_ids]
-        for batch in text_slices(batches):
-            numbers, n_pieces, starts = _numbered(book, batch["text"].to_pylist())
-            of = np.repeat(np.arange(len(n_pieces)), n_pieces)
-            different, at = np.unique(numbers, return_inverse=True)
-            links, per_piece = book.links_of(different)
-            where = np.searchsorted(codes, links)
-            first = np.cumsum(per_piece) - per_piece
-            total = lambda values: np.add.reduceat(values, first) if len(values) else np.zeros(0, np.int64)
-            values = np.column_stack([book.sizes[different], per_piece, per_piece,
-                                      total(best[where].astype(np.int64)), total(counts[where])])
-            sums = np.zeros((len(n_pieces), 6), np.int64)
-            full = np.flatnonzero(n_pieces)
-            if len(full):
-                sums[full] = np.add.reduceat(values[at], starts[full])
-            texts, order = book.texts, numbers.tolist()
-            digests = [hashlib.sha256(";".join([texts[i] for i in order[s:s + n]]).encode()).hexdigest() if n else ""
-                       for s, n in zip(starts.tolist(), n_pieces.tolist())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, sums.T), pa.array(digests, pa.string())],
-                                             names=[c.split()[0] for c in COLUMNS.split(", ")])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(describe, COLUMNS)
+        worth = np.column_stack([np.ones_like(counts), counts == most[b_ids], counts])
+        for batch in batches:
+            ends = np.cumsum(pc.list_value_length(batch["links"]).to_numpy())
+            sums = np.zeros((1 + int(ends[-1]) if len(ends) else 1, 3), np.int64)
+            np.cumsum(worth[np.searchsorted(codes, batch["links"].flatten().to_numpy())], axis=0, out=sums[1:])
+            n_links, n_best, count_sum = map(pa.array, np.diff(sums[ends], axis=0, prepend=0).T)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["n_a"], batch["n_b"], n_links, n_links, n_best, count_sum, batch["groups_sha256"]],
+                [c.split()[0] for c in COLUMNS.split(", ")])
+
+    return groups.mapInArrow(judge, COLUMNS)
