@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.scratch import new_run_folder
-from tillroll.llm import (centroids, chat, embedding_dedup, host_quality, line_dedup, mixing, packing, simhash,
-                          substring_dedup, surrogates, token_alignment, warc)
+from tillroll.llm import (centroids, chat, embedding_dedup, host_quality, line_dedup, lm_scoring, mixing, packing,
+                          simhash, substring_dedup, surrogates, token_alignment, warc)
 from tillroll.sources.tables import table_path
 
 #: Environment variable with the secret that surrogates are drawn by.
@@ -102,3 +102,11 @@ def token_alignment_of_documents(spark: SparkSession, location: str) -> DataFram
     folder = os.environ[TOKENIZER_VARIABLE]
     return token_alignment.align_tokenizers(_table(spark, location, "documents"),
                                             f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+
+
+def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Log probability of each document by a model that learns from six
+    sevenths of them, and by plain word counts."""
+    docs = _table(spark, location, "documents")
+    held = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return lm_scoring.score_documents(docs.withColumn("held", held), f"{os.environ[TOKENIZER_VARIABLE]}/byte_bpe_50k.json")

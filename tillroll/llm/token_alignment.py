@@ -98,6 +98,13 @@ def byte_level_tokens(path: str) -> list[bytes]:
     return tokens
 
 
+def byte_level_encoding(tokens: list[bytes]):
+    """The tokenizer of a byte-level vocabulary whose ids follow the order of its merges."""
+    from tiktoken import Encoding
+
+    return Encoding("bytes", pat_str=WORDS, special_tokens={}, mergeable_ranks={t: i for i, t in enumerate(tokens) if t})
+
+
 def piece_tokens(processor) -> list[bytes]:
     """The bytes of each id of a piece vocabulary with byte fallback."""
     pieces = (processor.id_to_piece(i) for i in range(processor.get_piece_size()))
@@ -111,12 +118,9 @@ class PieceBook:
 
     def __init__(self, byte_level_file: str, piece_file: str):
         from sentencepiece import SentencePieceProcessor
-        from tiktoken import Encoding
 
         tokens = byte_level_tokens(byte_level_file)
-        # Ids of this kind of vocabulary follow the order of its merges.
-        self.a = Encoding("bytes", pat_str=WORDS, special_tokens={},
-                          mergeable_ranks={t: i for i, t in enumerate(tokens) if t})
+        self.a = byte_level_encoding(tokens)
         self.b = SentencePieceProcessor(model_file=piece_file)
         self.b_bytes = piece_tokens(self.b)
         self.lengths = [np.array(list(map(len, t))) for t in (tokens, self.b_bytes)]
