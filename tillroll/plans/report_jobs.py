@@ -7,8 +7,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import approx, geography, graph, members, models, purchases, quality, reports
-from tillroll.operators import baskets
+from tillroll.operators import activity, approx, baskets, cube, geography, graph, members, models, purchases, quality
+from tillroll.operators import reports, tiers
 from tillroll.operators.products import adult_sku_set
 from tillroll.plans.mart import sales_mart_from
 from tillroll.rules import DEFAULT_RULES, Rules
@@ -199,3 +199,29 @@ def member_segment_line_mix(spark: SparkSession, location: str, rules: Rules = D
     """Members' business per shopper segment, child age band and catalogue
     line, read off the reporting table."""
     return reports.member_segment_line_mix(sales_mart_from(Sources(spark, location), rules))
+
+
+def line_tier_at_sale(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Reportable lines with the tier their member held on the sale date."""
+    src = Sources(spark, location)
+    return tiers.line_tier_at_sale(src.order_detail, src.member_tier_history, rules)
+
+
+def member_tier_migration(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Members per tier at the start and at the end of each finished year."""
+    return tiers.member_tier_migration(Sources(spark, location).member_tier_history, rules.as_of_date, rules)
+
+
+def member_base_movement(spark: SparkSession, location: str, window_months: int = 12) -> DataFrame:
+    """Active, new, won-back and lapsed members per month."""
+    return activity.member_base_movement(Sources(spark, location).order_detail, window_months)
+
+
+def store_silent_periods(spark: SparkSession, location: str) -> DataFrame:
+    """Runs of days on which a store sent no order lines."""
+    return activity.store_silent_periods(Sources(spark, location).order_detail)
+
+
+def sales_dashboard_cube(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Members, orders, units and amount at every level of the dashboard."""
+    return cube.sales_dashboard_cube(Sources(spark, location).order_detail, rules)

@@ -1,4 +1,4 @@
-"""Declared schemas of the eight source tables and their readers.
+"""Declared schemas of the source tables and their readers.
 
 Tables are read with their declared schema instead of an inferred one, so a
 drifted file fails loudly at the scan and Catalyst knows every type up front.
@@ -96,6 +96,13 @@ ASSORTMENT_STATUS = T.StructType([
     T.StructField("product_status", T.StringType()),
 ])
 
+MEMBER_TIER_HISTORY = T.StructType([
+    T.StructField("member_detail_id", T.LongType()),
+    T.StructField("tier_code", T.StringType()),
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("valid_to", T.DateType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "order_detail": ORDER_DETAIL,
     "member_detail": MEMBER_DETAIL,
@@ -105,6 +112,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "city_types": CITY_TYPES,
     "city_tiers": CITY_TIERS,
     "assortment_status": ASSORTMENT_STATUS,
+    "member_tier_history": MEMBER_TIER_HISTORY,
 }
 
 
@@ -120,7 +128,7 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Sources:
-    """Lazy handles on the eight source tables under one location."""
+    """Lazy handles on the source tables under one location."""
 
     spark: SparkSession
     location: str
@@ -159,3 +167,7 @@ class Sources:
     @property
     def assortment_status(self) -> DataFrame:
         return self.table("assortment_status")
+
+    @property
+    def member_tier_history(self) -> DataFrame:
+        return self.table("member_tier_history")
