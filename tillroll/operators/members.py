@@ -103,19 +103,22 @@ def member_demographics(members: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     )
 
 
-def member_profile(members: DataFrame, history: DataFrame, segments: DataFrame,
-                   rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One profile row per member row; the segment is null without purchases."""
+def member_attributes(members: DataFrame, history: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Demographics and child flag, one row per member row."""
     kids = (history.where(F.col("person_type") == 2)
             .select(F.col("member_detail_id").alias("member_id"), F.lit(True).alias("_kid"))
             .distinct())
     has_child = (F.when((F.col("has_kid") == 1) | F.col("_kid").isNotNull(), F.lit("has kid"))
                   .otherwise(F.lit("no kid")))
-    return (member_demographics(members, rules)
-            .join(kids, "member_id", "left")
-            .join(segments, "member_id", "left")
-            .select("member_id", "gender", "age", "age_band", has_child.alias("has_child"),
-                    "shopper_segment", "tier", "birthday_on_file"))
+    return (member_demographics(members, rules).join(kids, "member_id", "left")
+            .select("member_id", "gender", "age", "age_band", has_child.alias("has_child"), "tier", "birthday_on_file"))
+
+
+def member_profile(members: DataFrame, history: DataFrame, segments: DataFrame,
+                   rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One profile row per member row; the segment is null without purchases."""
+    return (member_attributes(members, history, rules).join(segments, "member_id", "left")
+            .select("member_id", "gender", "age", "age_band", "has_child", "shopper_segment", "tier", "birthday_on_file"))
 
 
 def masked_member_columns(df: DataFrame) -> DataFrame:
