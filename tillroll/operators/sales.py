@@ -88,3 +88,15 @@ def mart_line_rows(lines: DataFrame, rules: Rules = DEFAULT_RULES,
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per distinct order line, all columns compared, nulls equal."""
     return lines.distinct()
+
+
+def yearly_reconciliation(source: DataFrame, table: DataFrame) -> DataFrame:
+    """Lines, units and list-price amount per sale year of source lines and of
+    a table made from them, side by side."""
+    sides = {"source": source, "table": table}
+    figures = [f"{side}_{f}" for side in sides for f in ("lines", "units", "amount")]
+    parts = [df.groupBy("solar_year").agg(F.count(F.lit(1)).alias(f"{side}_lines"), F.sum("sales_qty").alias(f"{side}_units"),
+                                          F.sum("rrp_amount").alias(f"{side}_amount")) for side, df in sides.items()]
+    both = parts[0].unionByName(parts[1], allowMissingColumns=True)
+    return both.groupBy("solar_year").agg(*[
+        F.coalesce(F.sum(f), F.lit(0)).cast("decimal(28,2)" if f.endswith("amount") else "bigint").alias(f) for f in figures])

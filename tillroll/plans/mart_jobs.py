@@ -17,6 +17,7 @@ from tillroll.functions.scratch import home
 from tillroll.operators import baskets, geography, members, prior_year, products, purchases, sales
 from tillroll.plans.mart import MART_COLUMNS, sales_mart_from
 from tillroll.rules import DEFAULT_RULES, Rules
+from tillroll.sources.catalog import publish_table
 from tillroll.sources.conform import conform_member_detail, conform_order_detail, write_conformed
 from tillroll.sources.sinks import full_refresh
 from tillroll.sources.tables import Sources
@@ -173,6 +174,19 @@ def loyalty_mart_refresh(spark: SparkSession, location: str, rules: Rules = DEFA
     return spark.read.parquet(version).select(*MART_COLUMNS)
 
 
+def loyalty_mart_publish(spark: SparkSession, location: str, table: str = "loyalty_mart", root: str | None = None,
+                         rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Publish the reporting table as ``table``, with its files under ``root``,
+    and compare it with the source: lines, units and amount per sale year.
+
+    The table may hold more lines than the source, since repeated lookup keys
+    and orders of several members repeat lines, but never fewer."""
+    src = Sources(spark, location)
+    # Sorted files let readers skip row groups by date.
+    published = publish_table(sales_mart_from(src, rules).sortWithinPartitions("date_id"), table, root)
+    return sales.yearly_reconciliation(_reportable(src, rules), published)
+
+
 def loyalty_mart(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The 54-column reporting table as a lazy plan (nothing written)."""
     return sales_mart_from(Sources(spark, location), rules)
