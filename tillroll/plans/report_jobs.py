@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import activity, approx, baskets, cube, geography, graph, members, models, purchases, quality
-from tillroll.operators import reports, tiers
+from tillroll.operators import recommend, reports, tiers
 from tillroll.operators.products import adult_sku_set
 from tillroll.plans.mart import sales_mart_from
 from tillroll.rules import DEFAULT_RULES, Rules
@@ -225,3 +225,8 @@ def store_silent_periods(spark: SparkSession, location: str) -> DataFrame:
 def sales_dashboard_cube(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Members, orders, units and amount at every level of the dashboard."""
     return cube.sales_dashboard_cube(Sources(spark, location).order_detail, rules)
+
+
+def member_product_recommendations(spark: SparkSession, location: str, before: dt.date = PROPENSITY_CUTOFF) -> DataFrame:
+    """Ten products per past buyer that they haven't bought before the cut-off."""
+    return recommend.recommend_products(Sources(spark, location).order_detail, before)
