@@ -42,7 +42,7 @@ PIECE = re.compile(r"\s*\S+(?:(?! )\s+\S+)*(?:\s+\Z)?")
 #: How byte-level vocabularies cut texts into words before merging bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces that a worker remembers at a time, and those encoded in one go.
-MOST_PIECES, BLOCK = 1_000_000, 4096
+MOST_PIECES, BLOCK = 300_000, 4096
 
 COLUMNS = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
            "groups_sha256 string")
