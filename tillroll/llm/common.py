@@ -50,10 +50,12 @@ def n_words(text: Column) -> Column:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices of about ``most_bytes`` of text, so
-    that memory follows the longest text and not the number of rows."""
+    """The rows of ``batches`` in slices of about ``most_bytes`` of text (or as
+    many elements of a list), so that memory follows the longest text and not
+    the number of rows."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        sizes = pc.fill_null(length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
         part = (np.cumsum(sizes) - sizes) // most_bytes
         bounds = run_bounds(part)
         for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):

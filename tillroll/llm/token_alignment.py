@@ -181,7 +181,7 @@ class PieceBook:
         parts, cuts = written.tolist(), after.sum(axis=1).tolist()
         texts = ["".join(parts[s:e])[:-1] for s, e in zip([0, *cuts], cuts)]
         self._keep(new, np.diff(after, axis=0, prepend=0), last,
-                   a[groups[:, 0] - 1] * len(self.b_bytes) + b[groups[:, 1] - 1], texts)
+                   (a[groups[:, 0] - 1] << 32) + b[groups[:, 1] - 1], texts)
 
     def _keep(self, new: list[str], sizes: np.ndarray, stops: np.ndarray, links: np.ndarray, texts: list[str]) -> None:
         have, total = len(self.texts), len(self.texts) + len(new)
@@ -238,7 +238,7 @@ def _numbered(book: PieceBook, docs: pa.RecordBatch) -> tuple[pa.RecordBatch, np
 
 def token_groups(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
     """(doc_id, n_a, n_b, groups_sha256, links) per document of ``docs``, with
-    a code per link: first id * size of the second vocabulary + second id."""
+    a code per link: the first id in the upper 32 bits, the second in the lower."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         book = piece_book(byte_level_file, piece_file)
         for batch in text_slices(batches):
@@ -283,17 +283,16 @@ def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str) ->
     codes, counts = pairs["code"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        b_ids = codes % len(piece_book(byte_level_file, piece_file).b_bytes)
+        b_ids = codes & 0xFFFFFFFF
         most = np.zeros(b_ids.max(initial=0) + 1, np.int64)
         np.maximum.at(most, b_ids, counts)
-        worth = np.column_stack([np.ones_like(counts), counts == most[b_ids], counts])
-        for batch in batches:
-            ends = np.cumsum(pc.list_value_length(batch["links"]).to_numpy())
-            sums = np.zeros((1 + int(ends[-1]) if len(ends) else 1, 3), np.int64)
-            np.cumsum(worth[np.searchsorted(codes, batch["links"].flatten().to_numpy())], axis=0, out=sums[1:])
-            n_links, n_best, count_sum = map(pa.array, np.diff(sums[ends], axis=0, prepend=0).T)
+        best = counts == most[b_ids]
+        for batch in text_slices(batches, "links", 1 << 20):
+            n_links = pc.list_value_length(batch["links"]).to_numpy().astype(np.int64)
+            at, ends = np.searchsorted(codes, batch["links"].flatten().to_numpy()), np.cumsum(n_links)
+            n_best, count_sum = (np.diff(np.append(0, np.cumsum(v[at]))[np.append(0, ends)]) for v in (best, counts))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["n_a"], batch["n_b"], n_links, n_links, n_best, count_sum, batch["groups_sha256"]],
-                [c.split()[0] for c in COLUMNS.split(", ")])
+                [batch["doc_id"], batch["n_a"], batch["n_b"], *map(pa.array, (n_links, n_links, n_best, count_sum)),
+                 batch["groups_sha256"]], [c.split()[0] for c in COLUMNS.split(", ")])
 
     return groups.mapInArrow(judge, COLUMNS)
