@@ -42,7 +42,7 @@ PIECE = re.compile(r"\s*\S+(?:(?! )\s+\S+)*(?:\s+\Z)?")
 #: How byte-level vocabularies cut texts into words before merging bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces that a worker remembers at a time, and those encoded in one go.
-MOST_PIECES, BLOCK = 300_000, 4096
+MOST_PIECES, BLOCK = 150_000, 4096
 
 COLUMNS = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
            "groups_sha256 string")
@@ -241,7 +241,7 @@ def token_groups(docs: DataFrame, byte_level_file: str, piece_file: str) -> Data
     a code per link: the first id in the upper 32 bits, the second in the lower."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         book = piece_book(byte_level_file, piece_file)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, most_bytes=2 << 20):
             batch, numbers, n_pieces = _numbered(book, batch)
             ends = np.cumsum(n_pieces)
             links, per_piece = book.links_of(numbers)
