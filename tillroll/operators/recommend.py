@@ -18,7 +18,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.scratch import new_run_folder
+from tillroll.functions.numbering import numbered
 from tillroll.operators.purchases import member_purchase_lines
 
 #: Members scored at a time.
@@ -26,23 +26,10 @@ BLOCK = 1024
 
 
 def numbered_baskets(lines: DataFrame) -> DataFrame:
-    """(member_no, member_id, skus) per buying member, written out; the numbers
-    run from 0 without gaps and without sorting all members in one task."""
-    path = f"{new_run_folder(lines.sparkSession, 'recommend')}/baskets"
-    (member_purchase_lines(lines).where(F.col("sku_id").isNotNull()).groupBy("member_id")
-     .agg(F.array_sort(F.collect_set("sku_id")).alias("skus"))
-     .withColumn("at", F.monotonically_increasing_id()).write.parquet(path))
-    baskets = lines.sparkSession.read.parquet(path)
-    # The upper bits of ``at`` are the partition, the lower 33 the row in it.
-    part, row = F.shiftright("at", 33), F.col("at").bitwiseAND(2 ** 33 - 1)
-    sizes = sorted(baskets.groupBy(part.alias("part")).count().collect())
-    firsts, total = [], 0
-    for r in sizes:
-        firsts.append((r["part"], total))
-        total += r["count"]
-    offsets = lines.sparkSession.createDataFrame(firsts, "part long, first long")
-    return baskets.withColumn("part", part).join(F.broadcast(offsets), "part").select(
-        (F.col("first") + row).cast("int").alias("member_no"), "member_id", "skus")
+    """(member_no, member_id, skus) per buying member."""
+    baskets = (member_purchase_lines(lines).where(F.col("sku_id").isNotNull()).groupBy("member_id")
+               .agg(F.array_sort(F.collect_set("sku_id")).alias("skus")))
+    return numbered(baskets, "no").select(F.col("no").cast("int").alias("member_no"), "member_id", "skus")
 
 
 def recommend_products(lines: DataFrame, before: dt.date, per_member: int = 10, rank: int = 16,
