@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbering import numbered
 from tillroll.llm.common import n_words, staged, with_lookup
 
 BLOCK_WORDS = 16
@@ -53,27 +54,25 @@ def apportion(claims: np.ndarray, seats: int) -> np.ndarray:
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], most_repeats: int) -> DataFrame:
-    """(source, source_size, target) per source of ``sizes`` (source, size).
+    """(source, source_size, n_docs, target) per source of ``sizes`` (source, size).
 
     Sources in code-point order, null last, get ``weights`` in turn and share
     the total size by them.  No target exceeds ``most_repeats`` times its
-    source's size: sources are filled in the order in which a rising level
-    reaches their limits, and what a full one can't take is shared by the
-    others."""
-    per_source = staged(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
-    nth = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % len(weights)
-    ranked = (per_source.withColumn("weight", F.get(F.array(*[F.lit(float(w)) for w in weights]), nth))
-              .withColumn("limit", F.col("source_size") * float(most_repeats)))
-    filling = Window.orderBy(F.col("limit") / F.col("weight"), F.col("source").asc_nulls_last())
-    before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    rest = F.sum("source_size").over(everything) - F.coalesce(F.sum("limit").over(before), F.lit(0.0))
-    weight_left = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
-    level = ranked.select("source", "source_size", "weight", "limit", (rest / weight_left).alias("level"))
-    full = F.col("limit") <= F.col("level") * F.col("weight")
-    first_open = F.min(F.when(~full, F.struct((F.col("limit") / F.col("weight")).alias("at"), "level"))).over(everything)
-    return staged(level.select("source", "source_size", F.when(full, F.col("limit")).otherwise(
-        first_open["level"] * F.col("weight")).alias("target")), "sources")
+    source's size: a level per weight rises until the targets add up to the
+    total, and sources that it would take beyond their limit stay there."""
+    per_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n_docs"))
+    ranked = numbered(per_source.orderBy(F.col("source").asc_nulls_last()), "nth")
+    weight = F.get(F.array(*[F.lit(float(w)) for w in weights]), (F.col("nth") % len(weights)).cast("int"))
+    limits = ranked.select("source", "source_size", "n_docs", weight.alias("weight"),
+                           (F.col("source_size") * float(most_repeats)).alias("limit"))
+    total, open_weight = limits.agg(F.sum("source_size"), F.sum("weight")).first()
+    level, before = (total or 0) / (open_weight or 1), None
+    while before is None or level > before:  # each turn adds sources that are full, until none is new
+        full = F.col("limit") <= F.lit(level) * F.col("weight")
+        taken, open_weight = limits.agg(F.sum(F.when(full, F.col("limit"))), F.sum(F.when(~full, F.col("weight")))).first()
+        before, level = level, ((total - (taken or 0.0)) / open_weight if open_weight else level)
+    target = F.least(F.col("limit"), F.lit(float(level)) * F.col("weight"))
+    return staged(limits.select("source", "source_size", "n_docs", target.alias("target")), "sources")
 
 
 def _take(shard: pd.DataFrame, most_repeats: int) -> pd.DataFrame:
@@ -106,13 +105,26 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: int
                                F.xxhash64("text").alias("sig")), "sizes")
     sources = source_targets(sizes, weights, most_repeats)
     total = sources.agg(F.sum("source_size")).first()[0] or 0
-    key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key")
-    share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("share")
     shards = max(1, round(total / SHARD_WORDS))
-    dealt = with_lookup(sizes.select("doc_id", "sig", "size", key), sources.select(key, "source_size", "target", share),
-                        "source_key")
-    return (dealt.withColumn("turn", F.xxhash64(F.lit(seed), "doc_id", "sig"))
-            .groupBy(F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id", "sig"), F.lit(shards)).alias("shard"))
+    key = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key")
+
+    # A source's documents go to so many shards that each gets a good part of
+    # them, and only so many of these owe words that each owes many blocks.
+    spread = F.least(F.lit(shards), F.floor((F.col("source_size") + F.col("n_docs")) / (SHARD_WORDS // 8)) + 1)
+    owing = F.least(spread, F.floor(F.col("target") / (64 * BLOCK_WORDS)) + 1)
+    plan = sources.select(key, "source_size", "target", spread.alias("spread"), owing.alias("owing"))
+    place = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id", "sig"), F.col("spread"))
+    dealt = with_lookup(sizes.select("doc_id", "sig", "size", key), plan, "source_key").withColumn("place", place)
+    owed = staged(dealt.groupBy("source_key").agg(F.sum(F.when(F.col("place") < F.col("owing"), F.col("size"))).alias("owing_size")),
+                  "owing")
+    # If the chosen shards happen to hold too little, all owe their share.
+    enough = F.coalesce(F.col("owing_size") >= F.col("target"), F.lit(False))
+    share = (F.when(F.col("source_size") == 0, 0.0).when(~enough, F.col("target") / F.col("source_size"))
+              .when(F.col("place") < F.col("owing"), F.col("target") / F.col("owing_size")).otherwise(0.0))
+    return (with_lookup(dealt, owed, "source_key").withColumn("share", share)
+            .withColumn("turn", F.xxhash64(F.lit(seed), "doc_id", "sig"))
+            # Shares differ within a source where only some of its shards owe words, but never within a shard's part of it.
+            .groupBy(F.pmod(F.xxhash64(F.lit(seed + 2), "source_key") + F.col("place"), F.lit(shards)).alias("shard"))
             .applyInPandas(lambda shard: _take(shard, most_repeats), "doc_id long, sig long, size long, source_size long, target double, taken long"))
 
 
