@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import gzip
+
 import numpy as np
 import pytest
 from corpus_rows import bag, smallest_reachable
 
 from tillroll.llm.chat import maximal_conversations
 from tillroll.llm.embedding_dedup import near_vectors
-from tillroll.llm.warc import BOUNDARY, digest, http_payload, http_response, read_archives, reassembled, write_archives
+from tillroll.llm.warc import digest, http_payload, http_response, read_archives, reassembled, write_archives
 
 VECTORS = "vec_id long, embedding array<float>, label int"
 
@@ -46,7 +48,7 @@ def test_only_maximal_conversations_stay(spark):
 
 
 def test_archives_round_trip(spark, scratch_dir):
-    payloads = [b"", b"short", "é\r\n\r\nж".encode() * 9000, b"x" + BOUNDARY * 2 + b"WARC-Type: response\r\n\r\ny", None,
+    payloads = [b"", b"short", "é\r\n\r\nж".encode() * 9000, b"x" + b"WARC/1.1\r\n" * 2 + b"WARC-Type: response\r\n\r\ny", None,
                 b"short", bytes(range(256)) * 300, b"about WARC/1.1", b"WARC/1.1" * 400]
     pages = [(i, None if i == 1 else f"http://host/{i}\r\nX: WARC/1.1", p) for i, p in enumerate(payloads)] + [(None, "u", b"z")]
     write_archives(spark.createDataFrame(pages, "page_id long, url string, payload binary"), f"{scratch_dir}/a", 1000, 300)
@@ -61,9 +63,35 @@ def test_archives_round_trip(spark, scratch_dir):
 
 def test_damaged_records_are_marked():
     block = http_response(b"some payload", 5)
-    part = lambda n, data, total=-1: {"record_id": "r", "number": n, "total": total, "record_type": "response",
+    part = lambda n, data, total=None: {"record_id": "r", "number": n, "total": total, "intact": True, "record_type": "response",
                                       "target_uri": None, "block": data}
     whole = [part(1, block[:40]), part(2, block[40:], len(block))]
     assert reassembled(whole)[0][4:] == (b"some payload", digest(b"some payload"), True)
     assert not reassembled(whole[:1])[0][-1] and not reassembled(whole[1:])[0][-1]
     assert http_payload(block[:-9])[1] is False
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    # Made-up records, as other tools write them and with damage.
+    def record(kind, name, block, version="1.0", length=None, **more):
+        fields = {"WARC-Type": kind, "WARC-Record-ID": f"<{name}>", **more,
+                  "Content-Length": len(block) if length is None else length}
+        head = "\r\n".join([f"WARC/{version}", *(f"{k.replace('_', '-')}: {v}" for k, v in fields.items())])
+        return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n"
+    inner = record("response", "inner", http + b"quoted")
+    first = [record("warcinfo", "info", b"software: x\r\n"), record("request", "ask", b"GET / HTTP/1.1\r\n\r\n"),
+             record("response", "plain", http + b"body"), record("response", "quoting", http + b"a WARC/1.0\r\nb" + inner * 3),
+             record("response", "newer", http + b"", "1.1", WARC_Target_URI="http://host/WARC/1.0")]
+    second = [record("response", "short", http + b"lost", length=900), record("response", "after", http + b"fine"),
+              record("response", "unsized", http + b"body", length="many"),
+              record("response", "unnumbered", http + b"body", WARC_Segment_Number="two"),
+              record("response", "huge", http + b"body", length=10 ** 17), record("response", "cut", http + b"body")[:-8]]
+    (tmp_path / "a.warc").write_bytes(b"".join(first))
+    (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, second)))
+    got = {r["record_id"]: r for r in read_archives(spark, str(tmp_path)).collect()}
+    assert {k for k, r in got.items() if r["complete"]} == {"info", "ask", "plain", "quoting", "newer", "after"}
+    assert set(got) - {"info", "ask", "plain", "quoting", "newer", "after"} == {"short", "unsized", "unnumbered", "huge", "cut"}
+    assert got["quoting"]["payload"] == b"a WARC/1.0\r\nb" + inner * 3 and got["plain"]["payload"] == b"body"
+    assert got["newer"]["target_uri"] == "http://host/WARC/1.0" and got["ask"]["payload"].startswith(b"GET")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,17 @@ def with_lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str
     return rows.join(F.broadcast(table) if small else table, on, how)
 
 
+def set_aside(rows: DataFrame) -> DataFrame:
+    """``rows`` with each column renamed to ``own_`` and its name, so that none
+    clashes with those an operator adds (which never start like that)."""
+    return rows.select(*[rows[c].alias(f"own_{c}") for c in rows.columns])
+
+
+def own_columns(names: Iterable[str]) -> list[Column]:
+    """The columns ``names`` of rows that were set aside, under those names."""
+    return [F.col(f"own_{c}").alias(c) for c in names]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once per row, however often
     the body uses it."""

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import SPACES, staged, with_lookup
+from tillroll.llm.common import SPACES, own_columns, set_aside, staged, with_lookup
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -70,19 +70,19 @@ def drop_common_lines(docs: DataFrame, least_chars: int = 40, least_docs: int =
     largest ``doc_id`` that holds it, there as often as it occurs.  A null or
     empty text is one empty line.  Rows without ``doc_id`` stay as they are
     and count for nothing; rows that repeat a ``doc_id`` are one document.
+    Other columns stay, but for any named ``n_lines`` or ``n_dropped``.
     """
-    keep = keep_bitmaps(docs, least_chars, least_docs).select(
-        F.col("doc_id").alias("_id"), F.col("sig").alias("_sig"), F.col("keep").alias("_keep"))
-    joined = docs.join(keep, (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_sig")), "left")
+    keep = keep_bitmaps(docs, least_chars, least_docs)
+    joined = set_aside(docs).join(
+        keep, (F.col("own_doc_id") == F.col("doc_id")) & (F.xxhash64("own_text") == F.col("sig")), "left")
 
     def kept(_: Column, i: Column) -> Column:
-        bits = F.coalesce(F.try_element_at(F.col("_keep"), F.floor(i / 64).cast("int")), F.lit(-1).cast("long"))
+        bits = F.coalesce(F.try_element_at(F.col("keep"), F.floor(i / 64).cast("int")), F.lit(-1).cast("long"))
         return F.getbit(bits, (i % 64).cast("int")) == 1
 
-    lines = lines_of(docs["text"])
-    left = F.when(F.col("_keep").isNull(), lines).otherwise(F.filter(lines, kept))
-    own = [docs[c] for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
-    return (joined.select(*own, F.size(lines).cast("long").alias("n_lines"), left.alias("_left"))
-            .select(*[c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")],
-                    F.array_join("_left", "\n").alias("text"), "n_lines",
-                    (F.col("n_lines") - F.size("_left")).alias("n_dropped")))
+    lines = lines_of(F.col("own_text"))
+    left = F.when(F.col("keep").isNull(), lines).otherwise(F.filter(lines, kept))
+    own = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
+    return (joined.select(*[f"own_{c}" for c in own], F.size(lines).cast("long").alias("n_lines"), left.alias("left"))
+            .select(*own_columns(own), F.array_join("left", "\n").alias("text"), "n_lines",
+                    (F.col("n_lines") - F.size("left")).alias("n_dropped")))

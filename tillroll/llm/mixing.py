@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbering import numbered
-from tillroll.llm.common import n_words, staged, with_lookup
+from tillroll.llm.common import n_words, own_columns, set_aside, staged, with_lookup
 
 BLOCK_WORDS = 16
 SHARD_WORDS = 250_000
@@ -145,16 +145,17 @@ def _first_words(text: Column, count: Column) -> Column:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``: a row per copy,
     the last of which may hold only the first words of its text.  ``options``
-    are those of ``mix``."""
+    are those of ``mix``.  Further columns of ``docs`` stay, whatever their
+    names."""
     taken = (mix(docs, **options).groupBy(F.col("doc_id").alias("_id"), F.col("sig").alias("_sig"))
              .agg(F.first("size").alias("_size"), F.sort_array(F.collect_list("taken")).alias("_taken"))
              .where(F.element_at("_taken", -1) > 0))
     repeat = Window.partitionBy("_doc", "_hash").orderBy("_doc")
-    rows = (docs.withColumns({"_doc": F.col("doc_id").cast("long"), "_hash": F.xxhash64("text")})
+    rows = (set_aside(docs).withColumns({"_doc": F.col("own_doc_id").cast("long"), "_hash": F.xxhash64("own_text")})
             .withColumn("_nth", F.row_number().over(repeat)))
     copies = (rows.join(taken, F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_sig")))
               .withColumn("_words", F.get("_taken", F.col("_nth") - 1)).where("_words > 0")
               .withColumn("_copy", F.explode(F.expr("sequence(1L, cast(ceil(_words / _size) as bigint))")))
-              .withColumn("_part", F.when(F.expr("_copy * _size > _words"), F.col("text"))))
-    text = F.coalesce(_first_words(F.col("_part"), F.expr("_words % _size")), F.col("text"))
-    return copies.withColumn("text", text).select(*docs.columns)
+              .withColumn("_part", F.when(F.expr("_copy * _size > _words"), F.col("own_text"))))
+    text = F.coalesce(_first_words(F.col("_part"), F.expr("_words % _size")), F.col("own_text"))
+    return copies.withColumn("own_text", text).select(*own_columns(docs.columns))

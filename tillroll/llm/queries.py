@@ -60,9 +60,9 @@ def page_archives(spark: SparkSession, location: str) -> DataFrame:
     records = warc.read_archives(spark, path).select(
         "record_id", "record_type", "refers_to", "payload_digest",
         F.octet_length("payload").cast("long").alias("payload_bytes"), "complete")
-    known = records.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to")).agg(
+    known = records.where("record_type = 'response'").groupBy(F.col("record_id").alias("original")).agg(
         F.max("payload_bytes").alias("known_bytes"))
-    return records.join(known, "refers_to", "left").select(
+    return records.withColumn("original", F.coalesce("refers_to", "record_id")).join(known, "original", "left").select(
         page.alias("page_id"), F.coalesce("payload_bytes", "known_bytes").alias("payload_bytes"), "payload_digest",
         "record_type", F.expr(f"cast(substring(refers_to, {len(warc.PAGE) + 1}) as bigint)").alias("refers_to"),
         "complete")
