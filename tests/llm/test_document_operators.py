@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+import unicodedata
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -17,7 +19,7 @@ from tillroll.llm.mixing import apportion, mix, mixed_documents
 from tillroll.llm.packing import best_fit, pack
 from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.substring_dedup import remove_repeated_passages
-from tillroll.llm.surrogates import entities, replace_personal_data, replaced, surrogate
+from tillroll.llm.surrogates import entities, identity, replace_personal_data, replaced, surrogate
 
 
 @pytest.fixture(scope="module")
@@ -222,9 +224,55 @@ def test_phone_numbers_of_several_countries(number):
         assert new != number and [x[2:] for x in entities(f"({new})")] == [("phone", new)]
 
 
+# Made-up entities, each written in several ways.
+@pytest.mark.parametrize("kind, spellings", [
+    ("email", ["Ann.Lee@x.example.com", "ann.lee@x.example.com"]), ("card", ["4111 1111 1111 1111", "4111-1111-1111-1111"]),
+    ("phone", ["+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "0033 6 12 34 56 78", "+33612345678"]),
+    ("iban", ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000"]),
+    ("ip6", ["2606:4700::1", "2606:4700:0:0:0:0:0:1"])])
+def test_one_surrogate_however_an_entity_is_written(kind, spellings):
+    new = []
+    for value in spellings:
+        assert [x[2:] for x in entities(f"see {value}, AND 2020")] == [(kind, value)]
+        new.append(surrogate(kind, value, b"key", 0))
+        assert [x[2:] for x in entities(f"see {new[-1]} AND 2020")] == [(kind, new[-1])]
+        assert surrogate(kind, value, b"key", 40) != new[-1]
+    assert len({identity(kind, n) for n in new}) == 1 and identity(kind, new[0]) != identity(kind, spellings[0])
+
+
+def test_names_of_other_scripts_and_titles(spark):
+    # Made-up mentions.
+    found = lambda text: [x[2:] for x in entities(text)]
+    assert found("Herr Ludwig van Beethoven") == [("given-m", "Ludwig"), ("family-n", "Beethoven")]
+    assert found("Frau von Bergen") == [("family-n", "Bergen")] and found("Ms. 王芳") == [("family-n", "王芳")]
+    for name in ("王芳", "Παπάς", "Иванов", "SMITH"):
+        new = surrogate("family-n", name, b"key", 0)
+        assert new != name and unicodedata.name(new[0]).split()[0] == unicodedata.name(name[0]).split()[0]
+    texts = ["Dr. John Smith", "Mr. John Smith", "Mr. JOHN SMITH", "Dr. John Smith, Mr. John Smith"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = [r["text"] for r in replace_personal_data(docs, b"key").orderBy("doc_id").collect()]
+    assert new[0][4:] == new[1][4:] and new[2][4:] == new[1][4:].upper() and new[3] == f"{new[0]}, {new[1]}"
+    with pytest.raises(ValueError):
+        replace_personal_data(docs, b"")
+
+
+def test_late_draws_keep_their_promises():
+    for attempt in range(12, 60):
+        assert int(surrogate("ip", "192.0.2.7", b"key", attempt).split(".")[0]) >= 240
+        assert surrogate("phone", "+44 20 7946 0958", b"key", attempt).startswith("+44 ")
+
+
+@pytest.mark.parametrize("piece", ["Mr. ", "Mr. A. ", "1", "1 ", "a@", "1.", "Dr. van ", "2001:", "AB12 ", "a1-", "+1 ", "(0", "Mr. X-"])
+def test_long_texts_take_linear_time(piece):
+    start = time.process_time()
+    entities((piece * 1_000_000)[:1_000_000])
+    assert time.process_time() - start < 60
+
+
 def test_other_numbers_are_no_phone_numbers():
     text = "On 2024-05-12 10:30 and 12.05.2024, 1,234,567 of 12,000,000 paid 0.12345678 or 06 12 34; 1990 2000 10 20"
     assert entities(text) == []
+    assert entities("12 000 000 units, 12 700 000 000 more, 712 345 678 901 and 1.234.567; at 10:30:15 std::a1") == []
     assert [x[3] for x in entities("+33 6 12 34 56 78 2024")] == ["+33 6 12 34 56 78"]
 
 

@@ -27,14 +27,16 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def with_lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left",
-                most_rows: int = 50_000) -> DataFrame:
+                most_rows: int = 50_000, most_bytes: int = 32 << 20) -> DataFrame:
     """Join ``rows`` with a staged summary ``table``.
 
-    A table of at most ``most_rows`` rows is broadcast, which spares hot keys
-    a shuffle; a larger one is joined by shuffle, where adaptive execution
+    A table of at most ``most_rows`` rows and ``most_bytes`` (as JSON) is
+    broadcast, which spares hot keys a shuffle; a larger one is joined by shuffle, where adaptive execution
     splits skewed partitions.
     """
-    small = table.limit(most_rows + 1).count() <= most_rows
+    n, size = table.limit(most_rows + 1).agg(
+        F.count(F.lit(1)), F.sum(F.octet_length(F.to_json(F.struct(*table.columns))).cast("long"))).first()
+    small = n <= most_rows and (size or 0) <= most_bytes
     return rows.join(F.broadcast(table) if small else table, on, how)
 
 

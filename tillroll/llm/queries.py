@@ -43,8 +43,7 @@ def host_quality_rules(spark: SparkSession, location: str) -> DataFrame:
 
 def personal_data_surrogates(spark: SparkSession, location: str) -> DataFrame:
     """Documents with personal data exchanged for consistent surrogates."""
-    key = os.environ.get(KEY_VARIABLE, "unset").encode()
-    return surrogates.replace_personal_data(_table(spark, location, "documents"), key)
+    return surrogates.replace_personal_data(_table(spark, location, "documents"), os.environ[KEY_VARIABLE].encode())
 
 
 def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
