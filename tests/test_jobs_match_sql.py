@@ -21,7 +21,8 @@ from tillroll.sources.tables import SCHEMAS
 from tillroll.streaming import jobs as stream_jobs
 
 HEADLINE = ("basket_flags", "prior_year_member_flags", "prior_year_line_flags",
-            "purchase_sequence", "mart_member_columns", "multi_unit_orders", "member_purchase_gaps")
+            "purchase_sequence", "mart_member_columns", "multi_unit_orders", "member_purchase_gaps",
+            "store_assortment_gaps", "birthday_offer_list", "shared_account_alerts")
 
 
 def job(name: str):

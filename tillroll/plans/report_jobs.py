@@ -7,8 +7,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import activity, approx, baskets, cube, geography, graph, members, models, purchases, quality
-from tillroll.operators import recommend, reports, tiers
+from tillroll.operators import accounts, activity, approx, baskets, cube, geography, graph, members, models, offers
+from tillroll.operators import purchases, quality, recommend, reports, stores, tiers
 from tillroll.operators.products import adult_sku_set
 from tillroll.plans.mart import sales_mart_from
 from tillroll.rules import DEFAULT_RULES, Rules
@@ -230,3 +230,31 @@ def sales_dashboard_cube(spark: SparkSession, location: str, rules: Rules = DEFA
 def member_product_recommendations(spark: SparkSession, location: str, before: dt.date = PROPENSITY_CUTOFF) -> DataFrame:
     """Ten products per past buyer that they haven't bought before the cut-off."""
     return recommend.recommend_products(Sources(spark, location).order_detail, before)
+
+
+def comparable_store_sales(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly growth over the year before of stores trading in both."""
+    src = Sources(spark, location)
+    return stores.comparable_store_sales(src.order_detail, src.store_info)
+
+
+def store_assortment_gaps(spark: SparkSession, location: str, first: dt.date = dt.date(2024, 7, 1),
+                          last: dt.date = dt.date(2025, 6, 30)) -> DataFrame:
+    """Products that most stores in similar cities sell but a store doesn't."""
+    src = Sources(spark, location)
+    where = geography.store_geography(src.store_info, src.city_types, src.city_tiers)
+    return stores.store_assortment_gaps(src.order_detail, where, src.assortment_status, first, last)
+
+
+def shared_account_alerts(spark: SparkSession, location: str, minutes: int = 60) -> DataFrame:
+    """Members who pay in two cities within an hour."""
+    src = Sources(spark, location)
+    return accounts.shared_account_alerts(src.order_detail, src.store_info, minutes)
+
+
+def birthday_offer_list(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES,
+                        as_of: dt.date = dt.date(2025, 9, 1), days: int = 30) -> DataFrame:
+    """Three products for each member whose child soon has a birthday."""
+    src = Sources(spark, location)
+    children = members.preferred_child_record(src.birthday_history, rules.as_of_date, rules)
+    return offers.birthday_offer_list(children, src.order_detail, src.product_info, src.assortment_status, as_of, days)
