@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.scratch import home
-from tillroll.operators import baskets, geography, members, prior_year, products, purchases, sales
+from tillroll.operators import baskets, geography, master, members, prior_year, products, purchases, sales
 from tillroll.plans.mart import MART_COLUMNS, sales_mart_from
 from tillroll.rules import DEFAULT_RULES, Rules
 from tillroll.sources.catalog import publish_table
@@ -206,3 +206,13 @@ def member_detail_conform(spark: SparkSession, location: str) -> DataFrame:
     good, bad = conform_member_detail(Sources(spark, location).member_detail)
     conformed, _ = write_conformed(good, bad, table_root(spark, location, "member_detail"))
     return spark.read.parquet(conformed)
+
+
+def member_master(spark: SparkSession, location: str) -> DataFrame:
+    """Merge what all tables know about each member, quarantine member rows
+    with unusable ids, publish the records; return them."""
+    src = Sources(spark, location)
+    good, bad = conform_member_detail(src.member_detail)
+    records = master.member_master(good, src.birthday_history, src.member_tier_history, src.order_detail)
+    written, _ = write_conformed(records, bad, table_root(spark, location, "member_master"))
+    return spark.read.parquet(written)
