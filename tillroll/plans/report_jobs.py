@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import accounts, activity, approx, baskets, cube, geography, graph, members, models, offers
-from tillroll.operators import purchases, quality, recommend, reports, stores, tiers
+from tillroll.operators import purchases, quality, recommend, reports, stores, tiers, uplift
 from tillroll.operators.products import adult_sku_set
 from tillroll.plans.mart import sales_mart_from
 from tillroll.rules import DEFAULT_RULES, Rules
@@ -258,3 +258,8 @@ def birthday_offer_list(spark: SparkSession, location: str, rules: Rules = DEFAU
     src = Sources(spark, location)
     children = members.preferred_child_record(src.birthday_history, rules.as_of_date, rules)
     return offers.birthday_offer_list(children, src.order_detail, src.product_info, src.assortment_status, as_of, days)
+
+
+def campaign_incremental_sales(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What each campaign sold per product line beyond ordinary days."""
+    return uplift.campaign_incremental_sales(Sources(spark, location).order_detail, rules)
