@@ -49,6 +49,20 @@ def test_odd_documents(spark):
     assert_counts(blank, plain_counts([(1, " "), (2, None)]))
 
 
+def test_every_training_document_teaches_the_order_of_words(spark):
+    """Turning a document's words round keeps all counts, so others' scores
+    change only if the model has read it."""
+    texts = [" ".join(f"w{i * j % 7} and the" for j in range(9)) for i in range(1, 9)]
+    def first_score(turned: int | None) -> float:
+        rows = [(i, " ".join(t.split()[::-1]) if i == turned else t, i == 0) for i, t in enumerate(texts)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, held boolean").coalesce(1)
+        return score_documents(docs, TOKENIZER).where("doc_id = 0").first()["score"]
+
+    plain = first_score(None)
+    assert first_score(None) == plain
+    assert first_score(5) != plain
+
+
 def test_held_out_documents_are_more_probable_than_by_word_counts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     got = scored(docs).collect()

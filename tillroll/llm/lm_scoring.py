@@ -37,8 +37,8 @@ END = 0
 CLASSES = 1 + OWN + KINDS
 #: Ids with a symbol of their own as input, and with a row of their own in the spelling table.
 SYMBOLS, SPELLED = 1024, 1024
-#: Attention learns from one in so many documents of the training corpus, in so many rounds.
-ONE_IN, ROUNDS = 8, 3
+#: Attention learns in so many rounds, each from its own part of the training documents.
+ROUNDS = 3
 #: Parameters travel as multiples of this, so that their sums don't depend on the order.
 FINE = 2.0 ** -24
 
@@ -291,14 +291,15 @@ def learn_words(words: DataFrame, classes: Classes, n_ids: int) -> WordChances:
 
 def learn_attention(corpus: DataFrame, classes: Classes, class_shares: np.ndarray, seed: int = 11) -> attention.Params:
     """Train the attention model in rounds.  In each, every chunk goes on from
-    the common parameters with its own part of the documents, and the results
-    are averaged by their numbers of positions."""
+    the common parameters with the next part of its documents, and the results
+    are averaged by their numbers of positions.  The parts together are all
+    training documents."""
     params = attention.new_params(SYMBOLS, class_shares, seed)
     for turn in range(ROUNDS):
         def train(batches: Iterator[pa.RecordBatch], start=params, turn=turn) -> Iterator[pa.RecordBatch]:
             weight, total = 0, np.zeros(sum(v.size for v in start.values()), np.int64)
             for c in Chunk.rows(batches):
-                mine = np.cumsum(~c.held) % (ONE_IN * ROUNDS) == turn
+                mine = np.cumsum(~c.held) % ROUNDS == turn
                 docs = np.flatnonzero(mine & ~c.held)
                 if len(docs):
                     seen, wanted, real, _ = c.laid_out(classes, docs)
