@@ -3,16 +3,18 @@ all files at once, and a rerun with no new files changes nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
 import subprocess
 import sys
 
 import pytest
 from pyspark.sql import functions as F
 
+from builders import table
 from row_bags import as_bag
 from tillroll.sources.tables import Sources
 from tillroll.streaming import jobs
-from tillroll.streaming.order_stream import KeyedTable
+from tillroll.streaming.order_stream import DistinctTable, KeyedTable
 
 KEYED_JOBS = ("stream_order_totals_upsert", "stream_member_first_purchase", "stream_store_daily_sales",
               "stream_campaign_daily_members", "order_detail_stream_ingest", "stream_dedup_lines")
@@ -65,6 +67,21 @@ def test_keyed_table_compaction_keeps_latest_values(spark, scratch_dir):
     assert as_bag(table.read(spark).select("k", "v").collect()) == as_bag([("a", 5), ("b", 3), (None, 7)])
 
 
+def test_files_of_distinct_lines_do_not_multiply_with_tasks(spark, scratch_dir):
+    days = [dt.datetime(2024, 1, d) for d in range(1, 7)]
+    lines = table(spark, "order_detail", [{"load_time": d, "order_id": f"o{i}", "sku_id": i} for d in days for i in range(40)] * 2)
+    distinct = DistinctTable(f"{scratch_dir}/distinct")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")  # a large batch has many tasks
+    try:
+        distinct.write_batch(lines, 0)
+    finally:
+        spark.conf.unset(setting)
+    got = distinct.read(spark)
+    assert as_bag(got.collect()) == as_bag(lines.distinct().collect())
+    assert len(got.inputFiles()) <= len(days) + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 ONE_RUN = """
 import sys
 from pyspark.sql import SparkSession

@@ -108,7 +108,8 @@ class DistinctTable:
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
         day = F.coalesce(F.to_date("load_time"), F.lit(dt.date(1900, 1, 1)))
-        new = rows.distinct().withColumn("load_day", day)
+        # Dealt by load time, a day's rows lie in few tasks and make few files; equal rows always meet.
+        new = rows.repartitionByRange("load_time", "order_id", "sku_id").distinct().withColumn("load_day", day)
         if batch_id:
             days = [r[0] for r in rows.select(day).distinct().collect()]
             known = self._rows(spark).where((F.col("batch_id") < batch_id) & F.col("load_day").isin(days)).alias("known")
