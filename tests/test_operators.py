@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 from collections import defaultdict
 
 import pytest
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from builders import table
 from row_bags import as_bag
 from tillroll.functions.skew import dense_ranks_within
-from tillroll.operators import baskets, graph, history, prior_year, products, purchases
+from tillroll.operators import baskets, cube, graph, history, prior_year, products, purchases
 
 LINES = ("METRO", "WILDHEART", "BLOOMVILLE", "DINO", None)
 
@@ -208,3 +209,18 @@ def test_shared_order_groups_match_union_find(spark):
     lines = table(spark, "order_detail", rows)
     got = {r.member_id: (r.group_id, r.members) for r in graph.shared_order_member_groups(lines).collect()}
     assert got == components_by_union_find(edges)
+
+
+def test_cube_of_an_account_with_thousands_of_combinations(spark):
+    """The work of one account must not grow with the square of all values it shows at all levels."""
+    stores, lines = 50, 30
+    rows = table(spark, "order_detail", [
+        {"date_id": dt.date(2024, 1, 1), "solar_year": 2024, "distributor_name": f"d{i}", "product_line": f"p{j}",
+         "member_id": 1, "order_id": f"o{i}-{j}", "sales_qty": 1, "is_rrp_sale": 1, "is_effective": True}
+        for i in range(stores) for j in range(lines)])
+    begun = time.monotonic()
+    got = cube.sales_dashboard_cube(rows).collect()
+    seconds = time.monotonic() - begun
+    assert len(got) == 4 * (1 + stores + lines + stores * lines)
+    assert all(r["members"] == 1 and r["orders"] == r["units"] for r in got)
+    assert seconds < 40

@@ -10,7 +10,7 @@ counted together, and most orders share theirs with many others.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -23,12 +23,13 @@ DIMENSIONS = ("solar_year", "campaign", "distributor_name", "product_line")
 FIGURES = ("members", "orders", "units", "amount")
 
 
-def _levels(cell: Column, dimensions: Sequence[str]) -> Column:
-    """The values of a combination at each of the levels."""
-    chosen = [set(s) for n in range(len(dimensions) + 1) for s in combinations(dimensions, n)]
-    return F.array(*[F.struct(F.lit(",".join(d for d in dimensions if d in s)).alias("grouped_by"),
-                              *[(cell[d] if d in s else F.when(F.lit(False), cell[d])).alias(d) for d in dimensions])
-                     for s in chosen])
+def _levels(dimensions: Sequence[str]) -> list[Callable[[Column], Column]]:
+    """For each level, what a combination shows there."""
+    def shown(chosen: tuple[str, ...]) -> Callable[[Column], Column]:
+        return lambda cell: F.struct(F.lit(",".join(chosen)).alias("grouped_by"), *[
+            (cell[d] if d in chosen else F.when(F.lit(False), cell[d])).alias(d) for d in dimensions])
+
+    return [shown(s) for n in range(len(dimensions) + 1) for s in combinations(dimensions, n)]
 
 
 def sales_dashboard_cube(lines: DataFrame, rules: Rules = DEFAULT_RULES, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
@@ -37,16 +38,17 @@ def sales_dashboard_cube(lines: DataFrame, rules: Rules = DEFAULT_RULES, dimensi
     so an unknown value isn't mistaken for all values."""
     rows = (lines.where(is_reportable(rules.excluded_distributors) & is_effective())
             .withColumn("campaign", campaign_of("date_id", rules)))
-    cell = F.struct(*dimensions)
+    cell, levels = F.struct(*dimensions), _levels(dimensions)
 
     def distinct(key: str) -> DataFrame:
         sets = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.array_sort(F.collect_set(cell)).alias("cells"))
-        shown = F.array_distinct(F.flatten(F.transform("cells", lambda c: _levels(c, dimensions))))
+        # Each level by itself, since the time to find different structs grows with their square.
+        shown = F.flatten(F.array(*[F.array_distinct(F.transform("cells", level)) for level in levels]))
         return (sets.groupBy("cells").agg(F.count(F.lit(1)).alias("n"))
                 .select(F.explode(shown).alias("level"), "n").groupBy("level").agg(F.sum("n").alias("n")))
 
     sums = (rows.groupBy(cell.alias("cell")).agg(F.sum("sales_qty").alias("units"), F.sum("rrp_amount").alias("amount"))
-            .select(F.explode(_levels(F.col("cell"), dimensions)).alias("level"), "units", "amount"))
+            .select(F.explode(F.array(*[level(F.col("cell")) for level in levels])).alias("level"), "units", "amount"))
     parts = (distinct("member_id").withColumnRenamed("n", "members")
              .unionByName(distinct("order_id").withColumnRenamed("n", "orders"), allowMissingColumns=True)
              .unionByName(sums, allowMissingColumns=True))
