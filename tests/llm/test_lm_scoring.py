@@ -14,7 +14,7 @@ from corpus_rows import ASCII_LOWER, SCHEMA, corpus, words
 from pyspark.sql import functions as F
 
 from tillroll.llm import attention
-from tillroll.llm.lm_scoring import score_documents
+from tillroll.llm.lm_scoring import chunks, score_documents, vocabulary
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -63,6 +63,12 @@ def test_every_training_document_teaches_the_order_of_words(spark):
     assert first_score(5) != plain
 
 
+def test_words_of_a_chunk_travel_in_few_rows(spark):
+    text = " ".join(f"w{i}" for i in range(20_000))
+    docs = spark.createDataFrame([(1, text, False)], "doc_id long, text string, held boolean")
+    assert vocabulary(chunks(docs), TOKENIZER).count() < 5000
+
+
 def test_held_out_documents_are_more_probable_than_by_word_counts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     got = scored(docs).collect()

@@ -10,20 +10,23 @@ the other.  So every text has a probability, whatever words it holds.
 
 The corpus is cut into chunks of some megabytes.  Each chunk holds its
 different words once, so only those travel to the corpus-wide word counts and
-back, not every occurrence.
+back, not every occurrence.  They are dealt by hash and travel packed, since a
+row for each would take several times the room of the word.
 """
 
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import attention
@@ -31,6 +34,8 @@ from tillroll.llm.common import key_runs, run_bounds, staged, text_slices
 from tillroll.llm.token_alignment import byte_level_encoding, byte_level_tokens
 
 CHUNK_BYTES = 8 << 20
+#: Words are counted in so many parts of the vocabulary, dealt by hash.
+PARTS = 4096
 #: First ids with a class of their own, and kinds of documents that the other ids are grouped by.
 OWN, KINDS = 31, 32
 END = 0
@@ -43,20 +48,33 @@ ROUNDS = 3
 FINE = 2.0 ** -24
 
 
-def _planes(codes: np.ndarray) -> bytes:
-    """32-bit numbers with their lowest bytes first, then the next ones and so
-    on, since small numbers then leave long stretches of zeros to compress."""
-    return codes.astype("<i4").view("u1").reshape(-1, 4).T.tobytes()
+def _squeezed(codes: np.ndarray) -> bytes:
+    """32-bit numbers compressed with their lowest bytes first, then the next
+    ones and so on, since small numbers then leave long stretches of zeros."""
+    return pa.compress(codes.astype("<i4").view("u1").reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
 
 
-def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, "u1").reshape(4, -1).T).view("<i4").ravel()
+def _restored(data: bytes, n: int) -> np.ndarray:
+    planes = pa.decompress(data, 4 * n, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, "u1").reshape(4, n).T).view("<i4").ravel()
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the ``values`` between each two neighbouring ``bounds``."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _ids(data: bytes, n: int) -> np.ndarray:
+    """``n`` subword ids from bytes; their width follows from the vocabulary."""
+    return np.frombuffer(data, f"<u{len(data) // n}" if n else "<u4").astype(np.int32)
 
 
 def chunks(docs: DataFrame) -> DataFrame:
     """One row per chunk of ``docs`` (doc_id, text, held): its documents with
     their numbers of words, the word at each place as a number, the different
-    words, and how often each occurs in documents that aren't held out."""
+    words by parts of the vocabulary, joined by spaces, and how often each
+    occurs in documents that aren't held out."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in text_slices(batches, most_bytes=CHUNK_BYTES):
             parts = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(docs["text"], "")))
@@ -65,16 +83,22 @@ def chunks(docs: DataFrame) -> DataFrame:
             real = pc.not_equal(words, "")
             of, words = of.filter(real).to_numpy(), words.filter(real).dictionary_encode()
             held = docs["held"].to_numpy(zero_copy_only=False)
-            codes = words.indices.to_numpy()
-            uses = np.bincount(codes[~held[of]], minlength=len(words.dictionary))
+            part = np.array([zlib.crc32(w) % PARTS for w in words.dictionary.cast(pa.binary()).to_pylist()], np.int64)
+            order = np.argsort(part, kind="stable")
+            place = np.empty(len(order), np.int64)
+            place[order] = np.arange(len(order))
+            codes = place[words.indices.to_numpy()]
+            uses = np.bincount(codes[~held[of]], minlength=len(order)).astype("<i4")
+            bounds = np.searchsorted(part[order], np.arange(PARTS + 1))
+            by_part = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), words.dictionary.take(pa.array(order)))
             one = lambda values: pa.ListArray.from_arrays([0, len(values)], values)
             yield pa.RecordBatch.from_pydict({
                 "chunk": [uuid.uuid4().int >> 65], "doc_id": one(docs["doc_id"]), "held": one(docs["held"]),
-                "n": one(pa.array(np.bincount(of, minlength=len(held)))), "codes": [_planes(codes)],
-                "word": one(words.dictionary), "uses": one(pa.array(uses.astype(np.int64)))})
+                "n": one(pa.array(np.bincount(of, minlength=len(held)))), "codes": [_squeezed(codes)],
+                "words": one(pc.binary_join(by_part, " ")), "uses": one(_packed(uses, bounds))})
 
     return docs.mapInArrow(cut, "chunk long, doc_id array<long>, held array<boolean>, n array<long>, codes binary, "
-                                "word array<string>, uses array<long>")
+                                "words array<string>, uses array<binary>")
 
 
 @lru_cache(maxsize=1)
@@ -83,44 +107,60 @@ def _encoding(path: str):
 
 
 def vocabulary(parts: DataFrame, tokenizer_file: str) -> DataFrame:
-    """(chunk, at, count, ids, first) for every word of every chunk: its place
-    there, its occurrences in all training documents and the subword ids of a
-    space and the word, as bytes.  Each word is ``first`` in one chunk."""
+    """A row per chunk and part of the vocabulary, with arrays as bytes: for
+    each of its words the occurrences in all training documents (``count``),
+    the subword ids of a space and the word (``ids``), and how many these are
+    (``sizes``).  One row of each part has the same of all its different words
+    in ``all_count``, ``all_ids`` and ``all_sizes``."""
+    columns = ("count", "ids", "sizes", "all_count", "all_ids", "all_sizes")
+    kind = np.uint16 if len(byte_level_tokens(tokenizer_file)) <= 1 << 16 else np.uint32
+
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoding(tokenizer_file).encode_ordinary
+        for run in key_runs(batches, ["part"]):
+            bounds = run_bounds(run["part"].to_numpy())
+            for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                rows = run.slice(start, stop - start)
+                lists = pa.concat_arrays(pc.split_pattern(rows["words"], " ").chunks)
+                words = lists.flatten().dictionary_encode()
+                at, ends = words.indices.to_numpy(), np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy()))
+                uses = np.frombuffer(b"".join(rows["uses"].to_pylist()), "<i4")
+                count = np.bincount(at, uses, len(words.dictionary)).astype("<i8")
+                spelled = [encode(" " + w) for w in words.dictionary.to_pylist()]
+                sizes = np.array(list(map(len, spelled)), "<i4")
+                ids = np.fromiter(chain.from_iterable(spelled), kind, int(sizes.sum()))
+                id_ends = np.append(0, np.cumsum(sizes[at]))
+                own = np.repeat((np.cumsum(sizes) - sizes)[at] - id_ends[:-1], sizes[at]) + np.arange(id_ends[-1])
+                once = [pa.array([v.tobytes(), *[None] * (len(rows) - 1)], pa.binary()) for v in (count, ids, sizes)]
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.concat_arrays(rows[c].chunks) for c in ("chunk", "part")), _packed(count[at], ends),
+                     _packed(ids[own], id_ends[ends]), _packed(sizes[at], ends), *once], ["chunk", "part", *columns])
+
+    places = parts.select("chunk", F.posexplode(F.arrays_zip("words", "uses")).alias("part", "w"))
+    return (places.select("chunk", "part", "w.words", "w.uses").where("words != ''")
+            .repartition("part").sortWithinPartitions("part")
+            .mapInArrow(spell, "chunk long, part int, " + ", ".join(f"{c} binary" for c in columns)))
+
+
+def different_words(places: DataFrame) -> DataFrame:
+    """(count, ids) of each different word of the corpus, the ids as bytes."""
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = batch["word"].dictionary_encode()  # in order, so a batch holds each word once or in a row
-            ids = pa.array([np.array(encode(" " + w), "<i4").tobytes() for w in words.dictionary.to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["chunk"], batch["at"], batch["count"], ids.take(words.indices),
-                                              batch["first"]], ["chunk", "at", "count", "ids", "first"])
+            for count, ids, sizes in zip(*(batch[c].to_pylist() for c in ("all_count", "all_ids", "all_sizes"))):
+                ends = np.append(0, np.cumsum(np.frombuffer(sizes, "<i4")))
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(count, "<i8")), _packed(_ids(ids, int(ends[-1])), ends)],
+                                                 ["count", "ids"])
 
-    places = parts.select("chunk", F.posexplode(F.arrays_zip("word", "uses")).alias("at", "w"))
-    word = Window.partitionBy("word")
-    return (places.select("chunk", "at", "w.word", "w.uses")
-            .select("chunk", "at", "word", F.sum("uses").over(word).alias("count"),
-                    (F.row_number().over(word.orderBy("chunk", "at")) == 1).alias("first"))
-            .mapInArrow(spell, "chunk long, at int, count long, ids binary, first boolean"))
+    return (places.where("all_count is not null").select("all_count", "all_ids", "all_sizes")
+            .mapInArrow(unpack, "count long, ids binary"))
 
 
 def with_vocabulary(parts: DataFrame, places: DataFrame) -> DataFrame:
     """``parts`` with the counts, the ids and the numbers of ids of each
-    chunk's words, in their order and all as bytes."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in key_runs(batches, ["chunk"]):
-            keys = run["chunk"].to_numpy()
-            bounds = run_bounds(keys)
-            for start, stop in zip(bounds[:-1], bounds[1:]):
-                part = run.slice(start, stop - start)
-                sizes = pc.binary_length(part["ids"]).to_numpy() // 4
-                yield pa.RecordBatch.from_pydict({
-                    "chunk": keys[start:start + 1], "count": [part["count"].to_numpy().astype("<i8").tobytes()],
-                    "ids": [b"".join(part["ids"].to_pylist())], "sizes": [sizes.astype("<i4").tobytes()]})
-
-    known = (places.drop("first").repartition("chunk").sortWithinPartitions("chunk", "at")
-             .mapInArrow(pack, "chunk long, count binary, ids binary, sizes binary"))
-    empty = F.lit(b"")
-    return parts.drop("word", "uses").join(known, "chunk", "left").withColumns(
-        {c: F.coalesce(c, empty) for c in ("count", "ids", "sizes")})
+    chunk's words, in their order, as bytes for each part of the vocabulary."""
+    known = (places.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("part", "count", "ids", "sizes"))).alias("w"))
+             .select("chunk", "w.count", "w.ids", "w.sizes"))
+    return parts.drop("words", "uses").join(known, "chunk", "left")
 
 
 @dataclass
@@ -150,11 +190,13 @@ class Chunk:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
-                codes = _from_planes(row["codes"][0].as_py())
-                count, ids, sizes = (np.frombuffer(row[c][0].as_py(), t) for c, t in (
-                    ("count", "<i8"), ("ids", "<i4"), ("sizes", "<i4")))
+                n = row["n"].flatten().to_numpy()
+                codes = _restored(row["codes"][0].as_py(), int(n.sum()))
+                count, ids, sizes = (b"".join(row[c][0].as_py() or ()) for c in ("count", "ids", "sizes"))
+                count, sizes = np.frombuffer(count, "<i8"), np.frombuffer(sizes, "<i4")
+                ids = _ids(ids, int(sizes.sum()))
                 yield cls(row["doc_id"].flatten(), row["held"].flatten().to_numpy(zero_copy_only=False),
-                          row["n"].flatten().to_numpy(), codes, count, ids, np.append(0, np.cumsum(sizes)))
+                          n, codes, count, ids, np.append(0, np.cumsum(sizes)))
 
     def laid_out(self, classes: Classes, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Input symbols, wanted classes and marks of real positions of the
@@ -337,7 +379,7 @@ def score_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     parts = staged(chunks(rows), "chunks")
     places = staged(vocabulary(parts, tokenizer_file), "vocabulary")
     corpus = staged(with_vocabulary(parts, places), "corpus")
-    words = places.where("first").select("count", "ids")
+    words = different_words(places)
     n_ends = parts.select(F.sum(F.size(F.filter("held", lambda h: ~h)))).first()[0] or 0
     n_words, different = words.where("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     train_tokens, different = n_words + n_ends, different + (n_ends > 0)
