@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import subprocess
+import sys
 from collections import Counter
 from itertools import accumulate
 
@@ -57,6 +59,24 @@ def test_alignment_is_that_of_whole_texts(spark):
     assert align_tokenizers(spark.createDataFrame([], SCHEMA), *FILES).collect() == []
 
 
+BOOKS_LEFT = """
+import sys
+import pyarrow as pa
+from pyspark.sql import SparkSession
+from tillroll.llm.token_alignment import align_tokenizers, piece_book
+spark = (SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false")
+         .config("spark.checkpoint.dir", sys.argv[1]).getOrCreate())
+print(align_tokenizers(spark.createDataFrame([(1, "one text")], "doc_id long, text string"), *sys.argv[2:]).collect())
+held = lambda batches: (pa.RecordBatch.from_pydict({"n": [piece_book.cache_info().currsize]}) for _ in batches)
+print("held", spark.range(1).mapInArrow(held, "n long").first()[0])
+"""
+
+
+def test_workers_give_up_the_tokenizers_before_links_are_judged(tmp_path):
+    done = subprocess.run([sys.executable, "-c", BOOKS_LEFT, str(tmp_path), *FILES], capture_output=True, text=True, check=True)
+    assert done.stdout.split("held")[-1].strip() == "0"
+
+
 @given(st.lists(st.integers(1, 60), unique=True), st.lists(st.integers(1, 60), unique=True))
 def test_groups_end_at_the_shared_offsets(a, b):
     a, b = sorted({*a, 61}), sorted({*b, 61})

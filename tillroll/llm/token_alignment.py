@@ -283,6 +283,7 @@ def align_tokenizers(docs: DataFrame, byte_level_file: str, piece_file: str) ->
     codes, counts = pairs["code"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        piece_book.cache_clear()  # workers live on, and counting needs no tokenizer
         b_ids = codes & 0xFFFFFFFF
         most = np.zeros(b_ids.max(initial=0) + 1, np.int64)
         np.maximum.at(most, b_ids, counts)
