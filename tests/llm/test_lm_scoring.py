@@ -14,7 +14,8 @@ from corpus_rows import ASCII_LOWER, SCHEMA, corpus, words
 from pyspark.sql import functions as F
 
 from tillroll.llm import attention
-from tillroll.llm.lm_scoring import chunks, score_documents, vocabulary
+from tillroll.llm.common import staged
+from tillroll.llm.lm_scoring import chunks, count_ids, different_words, score_documents, vocabulary
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -69,6 +70,16 @@ def test_words_of_a_chunk_travel_in_few_rows(spark):
     assert vocabulary(chunks(docs), TOKENIZER).count() < 5000
 
 
+def test_steps_over_the_vocabulary_keep_one_python_worker_a_task(spark):
+    """Two Python steps in one stage hold two workers for each task at once."""
+    docs = spark.createDataFrame([(1, "one two", False)], "doc_id long, text string, held boolean")
+    words = different_words(staged(vocabulary(staged(chunks(docs), "chunks"), TOKENIZER), "vocabulary"))
+    plan = words._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan
+    firsts, _, different = count_ids(words, 60_000)
+    assert (firsts.sum(), different) == (2, 2)
+
+
 def test_held_out_documents_are_more_probable_than_by_word_counts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     got = scored(docs).collect()

@@ -107,7 +107,7 @@ def gradients(p: Params, seen: np.ndarray, wanted: np.ndarray, real: np.ndarray)
     for column in seen.T:
         order = np.argsort(column, kind="stable")
         symbols = column[order]
-        first = np.flatnonzero(np.diff(symbols, prepend=-1))
+        first = np.flatnonzero(np.append(True, symbols[1:] != symbols[:-1]))
         embed[symbols[first]] += np.add.reduceat(dx.take(order, axis=0), first, axis=0)
     return {"embed": embed, "query": x[BLOCK:].T @ d_query, "key": x.T @ d_key, "value": x.T @ d_value,
             "near": x[BLOCK:].T @ d_hidden, "far": far.T @ d_hidden, "out": hidden.T @ chance,
@@ -124,13 +124,16 @@ def _folded(windows: np.ndarray) -> np.ndarray:
 
 def trained(p: Params, seen: np.ndarray, wanted: np.ndarray, real: np.ndarray, rate: float, step: int = 64) -> Params:
     """The parameters after one pass over a row of blocks with Adam."""
-    p = {k: v.copy() for k, v in p.items()}
-    mean, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
+    flat = np.concatenate([v.ravel() for v in p.values()])  # all parameters move in one go
+    cuts = np.cumsum([v.size for v in p.values()])[:-1]
+    p = {k: part.reshape(v.shape) for (k, v), part in zip(p.items(), np.split(flat, cuts))}
+    mean, square = np.zeros_like(flat), np.zeros_like(flat)
     for turn, at in enumerate(range(BLOCK, len(seen), step * BLOCK), 1):
         part = slice(at - BLOCK, min(at + step * BLOCK, len(seen)))
         pace = rate * np.sqrt(1 - 0.99 ** turn) / (1 - 0.9 ** turn)
-        for k, g in gradients(p, seen[part], wanted[part], real[part]).items():
-            mean[k] += np.float32(0.1) * (g - mean[k])
-            square[k] += np.float32(0.01) * (g * g - square[k])
-            p[k] -= np.float32(pace) * mean[k] / (np.sqrt(square[k]) + np.float32(1e-7))
+        found = gradients(p, seen[part], wanted[part], real[part])
+        g = np.concatenate([found[k].ravel() for k in p])
+        mean += np.float32(0.1) * (g - mean)
+        square += np.float32(0.01) * (g * g - square)
+        flat -= np.float32(pace) * mean / (np.sqrt(square) + np.float32(1e-7))
     return p

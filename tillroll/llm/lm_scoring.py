@@ -75,27 +75,29 @@ def chunks(docs: DataFrame) -> DataFrame:
     their numbers of words, the word at each place as a number, the different
     words by parts of the vocabulary, joined by spaces, and how often each
     occurs in documents that aren't held out."""
+    def chunk(docs: pa.RecordBatch) -> pa.RecordBatch:
+        parts = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(docs["text"], "")))
+        of = pc.list_parent_indices(parts)
+        words = parts.flatten()
+        real = pc.not_equal(words, "")
+        of, words = of.filter(real).to_numpy(), words.filter(real).dictionary_encode()
+        held = docs["held"].to_numpy(zero_copy_only=False)
+        part = np.array([zlib.crc32(w) % PARTS for w in words.dictionary.cast(pa.binary()).to_pylist()], np.int64)
+        order = np.argsort(part, kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        codes = place[words.indices.to_numpy()]
+        uses = np.bincount(codes[~held[of]], minlength=len(order)).astype("<i4")
+        bounds = np.searchsorted(part[order], np.arange(PARTS + 1))
+        by_part = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), words.dictionary.take(pa.array(order)))
+        one = lambda values: pa.ListArray.from_arrays([0, len(values)], values)
+        return pa.RecordBatch.from_pydict({
+            "chunk": [uuid.uuid4().int >> 65], "doc_id": one(docs["doc_id"]), "held": one(docs["held"]),
+            "n": one(pa.array(np.bincount(of, minlength=len(held)))), "codes": [_squeezed(codes)],
+            "words": one(pc.binary_join(by_part, " ")), "uses": one(_packed(uses, bounds))})
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for docs in text_slices(batches, most_bytes=CHUNK_BYTES):
-            parts = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(docs["text"], "")))
-            of = pc.list_parent_indices(parts)
-            words = parts.flatten()
-            real = pc.not_equal(words, "")
-            of, words = of.filter(real).to_numpy(), words.filter(real).dictionary_encode()
-            held = docs["held"].to_numpy(zero_copy_only=False)
-            part = np.array([zlib.crc32(w) % PARTS for w in words.dictionary.cast(pa.binary()).to_pylist()], np.int64)
-            order = np.argsort(part, kind="stable")
-            place = np.empty(len(order), np.int64)
-            place[order] = np.arange(len(order))
-            codes = place[words.indices.to_numpy()]
-            uses = np.bincount(codes[~held[of]], minlength=len(order)).astype("<i4")
-            bounds = np.searchsorted(part[order], np.arange(PARTS + 1))
-            by_part = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), words.dictionary.take(pa.array(order)))
-            one = lambda values: pa.ListArray.from_arrays([0, len(values)], values)
-            yield pa.RecordBatch.from_pydict({
-                "chunk": [uuid.uuid4().int >> 65], "doc_id": one(docs["doc_id"]), "held": one(docs["held"]),
-                "n": one(pa.array(np.bincount(of, minlength=len(held)))), "codes": [_squeezed(codes)],
-                "words": one(pc.binary_join(by_part, " ")), "uses": one(_packed(uses, bounds))})
+        return map(chunk, text_slices(batches, most_bytes=CHUNK_BYTES))  # keeps nothing of earlier chunks
 
     return docs.mapInArrow(cut, "chunk long, doc_id array<long>, held array<boolean>, n array<long>, codes binary, "
                                 "words array<string>, uses array<binary>")
@@ -143,24 +145,43 @@ def vocabulary(parts: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def different_words(places: DataFrame) -> DataFrame:
-    """(count, ids) of each different word of the corpus, the ids as bytes."""
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for count, ids, sizes in zip(*(batch[c].to_pylist() for c in ("all_count", "all_ids", "all_sizes"))):
-                ends = np.append(0, np.cumsum(np.frombuffer(sizes, "<i4")))
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(count, "<i8")), _packed(_ids(ids, int(ends[-1])), ends)],
-                                                 ["count", "ids"])
+    """What ``vocabulary`` knows of each different word of the corpus."""
+    return places.where("all_count is not null").select("all_count", "all_ids", "all_sizes")
+
 
-    return (places.where("all_count is not null").select("all_count", "all_ids", "all_sizes")
-            .mapInArrow(unpack, "count long, ids binary"))
+def _word_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Counts, subword ids and where each word's ids start, from rows of
+    ``different_words``.  Steps over these rows unpack them themselves, since
+    a step of its own would keep a second Python worker beside each task's."""
+    for batch in batches:
+        if batch.num_rows:
+            count, ids, sizes = (b"".join(batch[c].to_pylist()) for c in ("all_count", "all_ids", "all_sizes"))
+            starts = np.append(0, np.cumsum(np.frombuffer(sizes, "<i4")))
+            yield np.frombuffer(count, "<i8"), _ids(ids, int(starts[-1])), starts
 
 
 def with_vocabulary(parts: DataFrame, places: DataFrame) -> DataFrame:
     """``parts`` with the counts, the ids and the numbers of ids of each
-    chunk's words, in their order, as bytes for each part of the vocabulary."""
-    known = (places.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("part", "count", "ids", "sizes"))).alias("w"))
-             .select("chunk", "w.count", "w.ids", "w.sizes"))
-    return parts.drop("words", "uses").join(known, "chunk", "left")
+    chunk's words, in their order, as bytes.
+
+    A chunk's rows meet in one task sorted, and are joined there one chunk at
+    a time, so that no task holds the words of several chunks."""
+    own, words = ("doc_id", "held", "n", "codes"), ("count", "ids", "sizes")
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in key_runs(batches, ["chunk"]):
+            bounds = run_bounds(run["chunk"].to_numpy())
+            for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                first, rest = run.slice(start, 1), run.slice(start + 1, stop - start - 1)
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.concat_arrays(first[c].chunks) for c in ("chunk", *own)),
+                     *(pa.array([b"".join(rest[c].to_pylist())], pa.binary()) for c in words)], ["chunk", *own, *words])
+
+    rows = (parts.select("chunk", F.lit(-1).alias("part"), *own)
+            .unionByName(places.select("chunk", "part", *words), allowMissingColumns=True))
+    return (rows.repartition("chunk").sortWithinPartitions("chunk", "part")
+            .mapInArrow(join, "chunk long, doc_id array<long>, held array<boolean>, n array<long>, codes binary, "
+                              + ", ".join(f"{c} binary" for c in words)))
 
 
 @dataclass
@@ -192,7 +213,7 @@ class Chunk:
                 row = batch.slice(i, 1)
                 n = row["n"].flatten().to_numpy()
                 codes = _restored(row["codes"][0].as_py(), int(n.sum()))
-                count, ids, sizes = (b"".join(row[c][0].as_py() or ()) for c in ("count", "ids", "sizes"))
+                count, ids, sizes = (row[c][0].as_py() for c in ("count", "ids", "sizes"))
                 count, sizes = np.frombuffer(count, "<i8"), np.frombuffer(sizes, "<i4")
                 ids = _ids(ids, int(sizes.sum()))
                 yield cls(row["doc_id"].flatten(), row["held"].flatten().to_numpy(zero_copy_only=False),
@@ -229,19 +250,25 @@ def _dense(rows: DataFrame, size: int) -> np.ndarray:
     return out
 
 
-def learn_classes(corpus: DataFrame, words: DataFrame, n_ids: int) -> Classes:
-    """Group subword ids: the most frequent first ids have a class of their
-    own, and the others go by the kind of document that holds them more often
-    than others do.  A document's kind is the frequent id it is richest in."""
+def count_ids(words: DataFrame, n_ids: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """By subword id, the uses of training words that it begins and the
+    different words that hold it; and the number of different training words."""
     def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), "<i4")
-            first = np.frombuffer(b"".join(i[:4] for i in batch["ids"].to_pylist()), "<i4")
-            n = np.concatenate([np.bincount(first, batch["count"].to_numpy(), n_ids), np.bincount(ids, minlength=n_ids)])
+        for count, ids, starts in _word_arrays(batches):
+            n = np.concatenate([np.bincount(ids[starts[:-1]], count, n_ids), np.bincount(ids, minlength=n_ids), [(count > 0).sum()]])
             keys = np.flatnonzero(n)
             yield pa.RecordBatch.from_pydict({"key": keys, "n": n[keys].astype(np.int64)})
 
-    firsts, pieces = _dense(words.mapInArrow(uses, "key long, n long"), 2 * n_ids).reshape(2, n_ids)
+    found = _dense(words.mapInArrow(uses, "key long, n long"), 2 * n_ids + 1)
+    return found[:n_ids], found[n_ids:-1], int(found[-1])
+
+
+def learn_classes(corpus: DataFrame, firsts: np.ndarray, pieces: np.ndarray) -> Classes:
+    """Group subword ids, given how often they begin words and how many words
+    hold them: the most frequent first ids have a class of their own, and the
+    others go by the kind of document that holds them more often than others
+    do.  A document's kind is the frequent id it is richest in."""
+    n_ids = len(firsts)
     common = np.argsort(-firsts, kind="stable")
     marks = common[:KINDS]
     share = np.maximum(firsts[marks], 1) / max(1, firsts.sum())
@@ -304,12 +331,12 @@ def learn_words(words: DataFrame, classes: Classes, n_ids: int) -> WordChances:
     parts = np.cumsum([0, CLASSES, CLASSES, n_ids, n_ids, SPELLED * width])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = batch["count"].to_numpy()
+        for n, ids, starts in _word_arrays(batches):
+            trained = n > 0
+            ids, n = ids[np.repeat(trained, np.diff(starts))], n[trained]
             if not len(n):
                 continue
-            starts = np.append(0, np.cumsum(pc.binary_length(batch["ids"]).to_numpy() // 4))
-            ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), "<i4")
+            starts = np.append(0, np.cumsum(np.diff(starts)[trained]))
             first = ids[starts[:-1]]
             after = np.append(classes.row[ids[1:]], SPELLED)
             after[starts[1:] - 1] = SPELLED
@@ -322,7 +349,7 @@ def learn_words(words: DataFrame, classes: Classes, n_ids: int) -> WordChances:
             different, at = np.unique(keys, return_inverse=True)
             yield pa.RecordBatch.from_pydict({"key": different, "n": np.bincount(at, values).astype(np.int64)})
 
-    table = _dense(words.where("count > 0").mapInArrow(count, "key long, n long"), int(parts[-1]))
+    table = _dense(words.mapInArrow(count, "key long, n long"), int(parts[-1]))
     total, single, first, later, follow = (table[s:e] for s, e in zip(parts, parts[1:]))
     shared = lambda n, group, groups: (n + 0.01) / np.bincount(group, n + 0.01, groups)[group]
     follow = follow.reshape(SPELLED, width)
@@ -381,29 +408,37 @@ def score_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     corpus = staged(with_vocabulary(parts, places), "corpus")
     words = different_words(places)
     n_ends = parts.select(F.sum(F.size(F.filter("held", lambda h: ~h)))).first()[0] or 0
-    n_words, different = words.where("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    train_tokens, different = n_words + n_ends, different + (n_ends > 0)
+    firsts, pieces, different = count_ids(words, n_ids)
+    train_tokens, different = int(firsts.sum()) + n_ends, different + (n_ends > 0)
 
-    classes = learn_classes(corpus, words, n_ids)
+    classes = learn_classes(corpus, firsts, pieces)
     chances = learn_words(words, classes, n_ids)
     totals = chances.class_total.copy()
     totals[END] = n_ends
     params = learn_attention(corpus, classes, (totals + 1) / (totals + 1).sum())
 
+    def base_of(count: np.ndarray | int) -> np.ndarray:
+        return np.log10((count + 1) / (train_tokens + different + 1))
+
+    def scored(c: Chunk) -> pa.RecordBatch:
+        seen, wanted, _, at = c.laid_out(classes, np.arange(len(c.n)))
+        by_class = attention.class_scores(params, seen, wanted)[at].astype(np.float64)
+        del seen, wanted, at
+        ends, sums = np.cumsum(c.n), np.zeros(len(c.codes) + 1)
+
+        def by_document(of_word: np.ndarray) -> np.ndarray:
+            np.cumsum(of_word[c.codes], out=sums[1:])
+            return sums[ends] - sums[ends - c.n]
+
+        known, base, within = map(by_document, (c.count > 0, base_of(c.count), chances.log10(c, classes)))
+        return pa.RecordBatch.from_arrays(
+            [c.doc_id, pa.array(c.held), pa.array(c.n + 1), pa.array(np.rint(known).astype(np.int64) + (n_ends > 0)),
+             pa.array(np.full(len(c.n), train_tokens)), pa.array(base + base_of(n_ends)),
+             pa.array(within + np.add.reduceat(by_class, ends - c.n + np.arange(len(c.n))))],
+            ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        base_of = lambda count: np.log10((count + 1) / (train_tokens + different + 1))
-        for c in Chunk.rows(batches):
-            seen, wanted, _, at = c.laid_out(classes, np.arange(len(c.n)))
-            by_class = attention.class_scores(params, seen, wanted)[at].astype(np.float64)
-            sums = np.zeros((len(c.codes) + 1, 3))
-            np.cumsum(np.column_stack([c.count > 0, base_of(c.count), chances.log10(c, classes)])[c.codes], axis=0, out=sums[1:])
-            ends = np.cumsum(c.n)
-            known, base, within = (sums[ends] - sums[ends - c.n]).T
-            yield pa.RecordBatch.from_arrays(
-                [c.doc_id, pa.array(c.held), pa.array(c.n + 1), pa.array(np.rint(known).astype(np.int64) + (n_ends > 0)),
-                 pa.array(np.full(len(c.n), train_tokens)), pa.array(base + base_of(n_ends)),
-                 pa.array(within + np.add.reduceat(by_class, ends - c.n + np.arange(len(c.n))))],
-                ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        return map(scored, Chunk.rows(batches))
 
     return corpus.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                                     "base_score double, score double")
