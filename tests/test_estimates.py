@@ -6,8 +6,10 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
+from builders import table
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import campaign_of, is_purchase
@@ -78,6 +80,18 @@ def test_rfm_segments_cover_each_buyer_once_and_order_by_spend(lines):
     assert again == {r.member_id: r.segment for r in rows}
 
 
+def test_member_features_count_different_values_without_copying_lines(spark):
+    buy = lambda order, day, line: {"member_id": 1, "order_id": order, "date_id": dt.date(2024, 1, day), "product_line": line,
+                                    "rrp_amount": Decimal(10), "is_rrp_sale": 1, "is_effective": True}
+    lines = table(spark, "order_detail", [buy("A", 1, "X"), buy("A", 1, "Y"), buy("B", 1, "X"), buy("B", 2, None), buy(None, 3, "X")])
+    found = models.member_features(lines, dt.date(2024, 2, 1), tasks=3)
+    assert found.collect() == models.member_features(lines, dt.date(2024, 2, 1)).collect()
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+    row = found.first()
+    assert (row.orders, row.amount, row.recency_days, row.tenure_days) == (2, 50.0, 29, 31)
+    assert [round(math.expm1(row[c])) for c in ("log_active_days", "log_lines", "log_recent_lines")] == [3, 2, 5]
+
+
 def test_repurchase_propensity_ranks_held_out_buyers_first(lines):
     cutoff = dt.date(2024, 7, 1)
     scored = models.member_repurchase_propensity(lines, cutoff)

@@ -18,22 +18,49 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.expressions import is_purchase
+from tillroll.operators.baskets import order_tasks
 
 RFM_FEATURES = ("log_recency", "log_orders", "log_amount")
 
 
-def member_features(lines: DataFrame, cutoff: dt.date) -> DataFrame:
+def _facts_in_one_pass(buys: DataFrame, recent: F.Column) -> DataFrame:
+    return (buys.groupBy("member_id")
+            .agg(F.max("date_id").alias("last_date"), F.min("date_id").alias("first_date"),
+                 F.countDistinct("order_id").alias("orders"),
+                 F.countDistinct("date_id").alias("active_days"),
+                 F.sum("rrp_amount").cast("double").alias("amount"),
+                 F.countDistinct("product_line").alias("lines_bought"),
+                 F.sum(recent.cast("int")).alias("recent_lines")))
+
+
+def _facts_by_order(buys: DataFrame, recent: F.Column, tasks: int) -> DataFrame:
+    """The same facts with bounded memory: no line is copied for each value
+    that is counted, and lines fold in ``tasks`` tasks, where their order is."""
+    totals = (buys.select("member_id", "order_id", "date_id", "rrp_amount")
+              .repartition(tasks, "member_id", "order_id")
+              .groupBy("member_id", "order_id")
+              .agg(F.max("date_id").alias("last_date"), F.min("date_id").alias("first_date"),
+                   F.sum("rrp_amount").alias("amount"), F.sum(recent.cast("int")).alias("recent_lines"))
+              .groupBy("member_id")
+              .agg(F.max("last_date").alias("last_date"), F.min("first_date").alias("first_date"),
+                   F.count("order_id").alias("orders"), F.sum("amount").cast("double").alias("amount"),
+                   F.sum("recent_lines").alias("recent_lines")))
+
+    def different(column: str, name: str) -> DataFrame:
+        return buys.select("member_id", column).distinct().groupBy("member_id").agg(F.count(column).alias(name))
+
+    return (totals.join(different("date_id", "active_days"), "member_id")
+            .join(different("product_line", "lines_bought"), "member_id"))
+
+
+def member_features(lines: DataFrame, cutoff: dt.date, tasks: int | None = None) -> DataFrame:
     """Per member, from purchase lines dated before ``cutoff``: recency,
-    frequency, spend, tenure, variety and recent activity."""
+    frequency, spend, tenure, variety and recent activity.  With ``tasks``
+    they are folded by order in so many tasks, which gives the same rows in
+    another order."""
     buys = lines.where(is_purchase() & F.col("member_id").isNotNull() & (F.col("date_id") < F.lit(cutoff)))
     recent = F.col("date_id") >= F.lit(cutoff - dt.timedelta(days=365))
-    agg = (buys.groupBy("member_id")
-           .agg(F.max("date_id").alias("last_date"), F.min("date_id").alias("first_date"),
-                F.countDistinct("order_id").alias("orders"),
-                F.countDistinct("date_id").alias("active_days"),
-                F.sum("rrp_amount").cast("double").alias("amount"),
-                F.countDistinct("product_line").alias("lines_bought"),
-                F.sum(recent.cast("int")).alias("recent_lines")))
+    agg = _facts_by_order(buys, recent, tasks) if tasks else _facts_in_one_pass(buys, recent)
     return agg.select(
         "member_id", "last_date", "orders", "amount",
         F.datediff(F.lit(cutoff), "last_date").alias("recency_days"),
@@ -51,7 +78,7 @@ def member_features(lines: DataFrame, cutoff: dt.date) -> DataFrame:
 def member_rfm_kmeans(lines: DataFrame, as_of: dt.date, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster buying members on standardised log recency, frequency and
     spend.  Segments are numbered by their centre's spend, 0 the lowest."""
-    feats = member_features(lines, as_of)
+    feats = member_features(lines, as_of)  # the clusters found depend on the order of these rows
     model = Pipeline(stages=[
         VectorAssembler(inputCols=list(RFM_FEATURES), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
@@ -84,7 +111,8 @@ def member_repurchase_propensity(lines: DataFrame, cutoff: dt.date, horizon_days
     then applied to features before ``cutoff``.
     """
     train_cut = cutoff - dt.timedelta(days=horizon_days)
-    train = (member_features(lines, train_cut)
+    tasks = order_tasks(lines)
+    train = (member_features(lines, train_cut, tasks)
              .join(_bought_between(lines, train_cut, cutoff), "member_id", "left")
              .fillna({"label": 0.0}))
     model = Pipeline(stages=[
@@ -93,7 +121,7 @@ def member_repurchase_propensity(lines: DataFrame, cutoff: dt.date, horizon_days
         LogisticRegression(featuresCol="_features", labelCol="label", probabilityCol="_p",
                            regParam=0.01, maxIter=50),
     ]).fit(train)
-    scored = model.transform(member_features(lines, cutoff))
+    scored = model.transform(member_features(lines, cutoff, tasks))
     return scored.select("member_id", vector_to_array("_p")[1].alias("propensity"))
 
 
