@@ -8,7 +8,9 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
+from builders import table
 from row_bags import as_bag
+from tillroll.plans import refresh
 from tillroll.plans.mart import sales_mart, sales_mart_from
 from tillroll.plans.refresh import append_day
 from tillroll.sources.catalog import open_table, publish_table
@@ -55,3 +57,22 @@ def test_adding_a_day_gives_the_rows_of_a_full_refresh(spark, data_dir, scratch_
     assert as_bag(append_day(src, root, days[0]).collect()) == want
     assert current_version(spark, root) != before and spark.read.parquet(before).count() < sum(want.values())
     assert as_bag(append_day(src, root, days[0]).collect()) == want
+
+
+def test_orders_of_a_large_account_are_not_listed_one_by_one(spark, monkeypatch):
+    """Account 1 is on orders 0 to 49; one of them also has a line of account
+    2, who bought elsewhere too, and another a line without a member."""
+    rows = [(1, str(i)) for i in range(50)] + [(2, "7"), (None, "9"), (2, "60"), (3, "70"), (None, "80"), (None, None)]
+    lines = table(spark, "order_detail", [{"member_id": m, "order_id": o} for m, o in rows])
+    listed, keys = {}, refresh._keys
+
+    def counted(rows, key):
+        found = keys(rows, key)
+        listed[key] = found.count()
+        return found
+
+    monkeypatch.setattr(refresh, "_keys", counted)
+    members, orders = lines.where("member_id = 1").select("member_id").distinct(), lines.where("order_id = '7'").select("order_id").distinct()
+    got = refresh.lines_around(lines, members, orders).select("member_id", "order_id")
+    assert as_bag(got.collect()) == as_bag(rows[:53])
+    assert listed == {"member_id": 2, "order_id": 1}
